@@ -110,14 +110,14 @@ BILLING_SQL = """
 BT AS (
   SELECT POLIZA_SUMINISTRO AS polissa_id, NUMEROSERIECONTADOR AS num_serie_contador,
          CASE WHEN regexp_full_match(trim(DATA_INICI), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
-              THEN try_strptime(trim(DATA_INICI), CASE WHEN length(trim(DATA_INICI)) > 10
-                   THEN '%Y-%m-%d %H:%M:%S' ELSE '%Y-%m-%d' END) END AS data_inici,
+              THEN coalesce(try_strptime(trim(DATA_INICI), '%Y-%m-%d %H:%M:%S'),
+                            try_strptime(trim(DATA_INICI), '%Y-%m-%d')) END AS data_inici,
          CASE WHEN regexp_full_match(trim(DATA_FI), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
-              THEN try_strptime(trim(DATA_FI), CASE WHEN length(trim(DATA_FI)) > 10
-                   THEN '%Y-%m-%d %H:%M:%S' ELSE '%Y-%m-%d' END) END AS data_fi,
+              THEN coalesce(try_strptime(trim(DATA_FI), '%Y-%m-%d %H:%M:%S'),
+                            try_strptime(trim(DATA_FI), '%Y-%m-%d')) END AS data_fi,
          CAST(CASE WHEN regexp_full_match(trim(DATE), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
-              THEN try_strptime(trim(DATE), CASE WHEN length(trim(DATE)) > 10
-                   THEN '%Y-%m-%d %H:%M:%S' ELSE '%Y-%m-%d' END) END AS DATE) AS date,
+              THEN coalesce(try_strptime(trim(DATE), '%Y-%m-%d %H:%M:%S'),
+                            try_strptime(trim(DATE), '%Y-%m-%d')) END AS DATE) AS date,
          CASE WHEN regexp_full_match(trim(CONSUMO_REAL), '-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
               THEN TRY_CAST(trim(CONSUMO_REAL) AS DOUBLE) END AS consumption,
          CASE WHEN regexp_full_match(trim(CODI_ANOMALIA), '-?[0-9]+')
