@@ -64,3 +64,42 @@ def running_sums(df: DataFrame, order_col: str, sum_cols: Sequence[str], by: Seq
     for c in sum_cols:
         out = out.withColumn(f"{c}{suffix}", F.col(f"_o_{c}") + F.col(f"_w_{c}"))
     return out.drop("_slice", *[f"_o_{c}" for c in sum_cols], *[f"_w_{c}" for c in sum_cols])
+
+
+def exact_quantiles(long: DataFrame, value: str, probabilities: Sequence[float], by: Sequence[str] = (),
+                    slices: int | None = None) -> DataFrame:
+    """Exact quantiles (linear interpolation between order statistics) per group.
+
+    Identical values are combined first; the cumulative count of each
+    distinct value comes from ``running_sums``, so no task ever buffers a
+    whole group. Each distinct value meets only its own group's row of
+    target positions (one row per group), and only the values holding a
+    target order statistic survive. Returns ``by``, ``q``, ``value``.
+    """
+    by = list(by)
+    counts = long.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    cum = running_sums(counts, value, ["_n"], by=by, slices=slices)
+    if by:
+        totals = counts.groupBy(*by).agg(F.sum("_n").alias("_total"))
+        located = cum.join(totals, by, "inner")
+    else:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        located = cum.withColumn("_total", F.lit(total).cast("long"))
+    targets = F.array(*[F.struct(F.lit(float(q)).alias("q"), (F.lit(float(q)) * (F.col("_total") - 1)).alias("pos"))
+                        for q in probabilities])
+    start, end = F.col("_n_before"), F.col("_n_before") + F.col("_n")
+
+    def holds(idx):
+        return (idx >= start) & (idx < end)
+
+    hit = located.withColumn("_t", targets).filter(
+        F.exists("_t", lambda t: holds(F.floor(t["pos"])) | holds(F.ceil(t["pos"]))))
+    per_q = (hit.select(*by, value, "_n_before", "_n", F.explode("_t").alias("_e"))
+             .select(*by, value, start.alias("_s"), end.alias("_e_end"), F.col("_e.q").alias("q"),
+                     F.col("_e.pos").alias("_pos")))
+    lo_in = (F.floor("_pos") >= F.col("_s")) & (F.floor("_pos") < F.col("_e_end"))
+    hi_in = (F.ceil("_pos") >= F.col("_s")) & (F.ceil("_pos") < F.col("_e_end"))
+    g = per_q.filter(lo_in | hi_in).groupBy(*by, "q", "_pos").agg(
+        F.max(F.when(lo_in, F.col(value))).alias("_vlo"), F.max(F.when(hi_in, F.col(value))).alias("_vhi"))
+    frac = F.col("_pos") - F.floor("_pos")
+    return g.select(*by, "q", (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias(value))
