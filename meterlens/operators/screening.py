@@ -160,42 +160,92 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str = "y_a
         "feature", "mutual_info")
 
 
+def moment_matrices(df: DataFrame, features: Sequence[str], medians: dict | None = None,
+                    pairwise: bool = True, imputed: bool = True) -> dict:
+    """Second-moment matrices of the features in one distributed pass.
+
+    Each row becomes a vector of, per feature, the value or 0, its square
+    or 0, a presence mask and the median-imputed value. MLlib's
+    ``Correlation`` (a JVM tree aggregate of the Gramian) and ``Summarizer``
+    give correlations, means and variances of that vector, from which the
+    raw sums over rows where both features of a pair are present follow.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation, Summarizer
+
+    p = len(features)
+    cols = []
+    if pairwise:
+        for f in features:
+            x = F.col(f).cast("double")
+            cols += [F.coalesce(x, F.lit(0.0)).alias(f"_x_{f}"), F.coalesce(x * x, F.lit(0.0)).alias(f"_q_{f}"),
+                     x.isNotNull().cast("double").alias(f"_m_{f}")]
+    if imputed:
+        medians = medians if medians is not None else feature_medians(df, features)
+        for f in features:
+            cols.append(F.coalesce(F.col(f).cast("double"), F.lit(medians[f]).cast("double"),
+                                   F.lit(0.0)).alias(f"_i_{f}"))
+    names = [c._jc.toString().split(" AS ")[-1].strip("`") for c in cols]
+    wide = df.select(*cols)
+    vec = VectorAssembler(inputCols=names, outputCol="_v", handleInvalid="keep").transform(wide).select("_v")
+    corr = np.array(Correlation.corr(vec, "_v").first()[0].toArray())
+    summ = vec.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("_v")).alias("s")).first()["s"]
+    n = float(summ["count"])
+    mean = np.array(summ["mean"].toArray())
+    sd = np.sqrt(np.maximum(np.array(summ["variance"].toArray()), 0.0))
+    safe = np.nan_to_num(corr, nan=0.0)
+    cov = safe * np.outer(sd, sd)
+    gram = cov * (n - 1) + n * np.outer(mean, mean)
+    out = {"n": n, "names": names}
+    if pairwise:
+        out["gram"] = gram[: 3 * p, : 3 * p]
+    if imputed:
+        off = 3 * p if pairwise else 0
+        out["imputed_corr"] = corr[off:off + p, off:off + p]
+        out["imputed_cov"] = cov[off:off + p, off:off + p]
+        out["imputed_sd"] = sd[off:off + p]
+    return out
+
+
+def _pairwise_corr(gram: np.ndarray, p: int, a: int, b: int, rel_eps: float = 1e-10):
+    xa, qa, ma = 3 * a, 3 * a + 1, 3 * a + 2
+    xb, qb, mb = 3 * b, 3 * b + 1, 3 * b + 2
+    n = gram[ma, mb]
+    if n < 2 - 1e-6:
+        return None
+    sa, sb = gram[xa, mb], gram[ma, xb]
+    saa, sbb = gram[qa, mb], gram[ma, qb]
+    sab = gram[xa, xb]
+    va = n * saa - sa * sa
+    vb = n * sbb - sb * sb
+    if va <= rel_eps * max(n * saa, 1e-300) or vb <= rel_eps * max(n * sbb, 1e-300):
+        return None
+    return float(min(abs((n * sab - sa * sb) / math.sqrt(va * vb)), 1.0))
+
+
 def pair_correlations(df: DataFrame, features: Sequence[str], medians: dict | None = None,
                       imputed: bool = True, pairwise: bool = True) -> DataFrame:
     """|Pearson| of every pair ``a`` before ``b`` in ``features`` order.
 
     ``abs_corr_imputed`` replaces NULLs by each feature's median first;
-    ``abs_corr_pairwise`` uses rows where both are present. One wide
-    aggregate of co-moments; NULL where a side is constant or under two rows.
+    ``abs_corr_pairwise`` uses rows where both are present. NULL where a
+    side is constant over the rows used or fewer than two rows remain.
     """
-    pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
-    aggs = []
-    if imputed:
-        medians = medians if medians is not None else feature_medians(df, features)
-    for k, (a, b) in enumerate(pairs):
-        xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-        if pairwise:
-            aggs += [F.regr_count(xa, xb).alias(f"p{k}n"), F.regr_sxy(xa, xb).alias(f"p{k}xy"),
-                     F.regr_sxx(xa, xb).alias(f"p{k}xx"), F.regr_syy(xa, xb).alias(f"p{k}yy")]
-        if imputed:
-            ia = F.coalesce(xa, F.lit(medians[a]).cast("double"))
-            ib = F.coalesce(xb, F.lit(medians[b]).cast("double"))
-            aggs += [F.regr_count(ia, ib).alias(f"i{k}n"), F.regr_sxy(ia, ib).alias(f"i{k}xy"),
-                     F.regr_sxx(ia, ib).alias(f"i{k}xx"), F.regr_syy(ia, ib).alias(f"i{k}yy")]
+    schema = "a string, b string, abs_corr_imputed double, abs_corr_pairwise double"
+    features = list(features)
+    pairs = [(i, j) for i in range(len(features)) for j in range(i + 1, len(features))]
     if not pairs:
-        return df.sparkSession.createDataFrame(
-            [], "a string, b string, abs_corr_imputed double, abs_corr_pairwise double")
-    row = df.agg(*aggs).first().asDict()
-
-    def corr(prefix, k):
-        n, xy, xx, yy = (row.get(f"{prefix}{k}{s}") for s in ("n", "xy", "xx", "yy"))
-        if n is None or n < 2 or xx is None or yy is None or xx <= 0 or yy <= 0:
-            return None
-        return abs(xy / math.sqrt(xx * yy))
-
-    out = [(a, b, corr("i", k) if imputed else None, corr("p", k) if pairwise else None)
-           for k, (a, b) in enumerate(pairs)]
-    return df.sparkSession.createDataFrame(out, "a string, b string, abs_corr_imputed double, abs_corr_pairwise double")
+        return df.sparkSession.createDataFrame([], schema)
+    mm = moment_matrices(df, features, medians, pairwise=pairwise, imputed=imputed)
+    rows = []
+    for i, j in pairs:
+        ci = None
+        if imputed:
+            c = mm["imputed_corr"][i, j]
+            ci = None if math.isnan(c) or mm["imputed_sd"][i] == 0 or mm["imputed_sd"][j] == 0 else float(abs(c))
+        cp = _pairwise_corr(mm["gram"], len(features), i, j) if pairwise else None
+        rows.append((features[i], features[j], ci, cp))
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def prune_keep_last(features: Sequence[str], pairs: DataFrame, max_corr: float = 0.95,
@@ -255,22 +305,12 @@ def greedy_prune(features: Sequence[str], pairs: dict[tuple[str, str], float], s
 def vif(df: DataFrame, features: Sequence[str], medians: dict | None = None) -> DataFrame:
     """Variance inflation factor of each feature on median-imputed data.
 
-    The covariance matrix is one wide aggregate; each feature's R^2 is then
-    a least-squares solve over a ``p x p`` matrix on the driver.
+    The covariance matrix comes from one distributed pass; each feature's
+    R^2 is then a least-squares solve over a ``p x p`` matrix on the driver.
     """
-    medians = medians if medians is not None else feature_medians(df, features)
-    imputed = impute(df.select(*features), medians)
+    features = list(features)
     p = len(features)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.covar_samp(features[i], features[j]).alias(f"c{i}_{j}"))
-    row = imputed.agg(*aggs).first().asDict()
-    cov = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            v = row[f"c{i}_{j}"]
-            cov[i, j] = cov[j, i] = 0.0 if v is None else v
+    cov = moment_matrices(df, features, medians, pairwise=False)["imputed_cov"] if p else np.zeros((0, 0))
     rows = []
     for j, f in enumerate(features):
         others = [k for k in range(p) if k != j]
