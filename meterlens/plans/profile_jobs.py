@@ -240,7 +240,7 @@ ENTITY_COMPLETENESS_SQL = W + base.READINGS_SQL + """
 SELECT polissa_id, count(*) AS n_rows, count(*) - count(consumption) AS n_missing,
        (count(*) - count(consumption)) / count(*) AS missing_rate,
        100.0 * (1 - (count(*) - count(consumption)) / count(*)) AS completeness_pct,
-       count_if(consumption = 0) AS n_zero
+       coalesce(count_if(consumption = 0), 0) AS n_zero
 FROM R GROUP BY polissa_id"""
 
 

@@ -75,17 +75,6 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.feature_auc(base.features(spark, data_dir), F_LIST)
 
 
-FEATURE_AUC_SQL = _LONG_SQL + """,
-G AS (SELECT feature, value, sum(y_anom) AS pos, count(*) - sum(y_anom) AS neg FROM L WHERE value IS NOT NULL
-      GROUP BY 1, 2),
-A AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY feature ORDER BY value
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb FROM G),
-U AS (SELECT feature, sum(pos) AS n_pos, sum(neg) AS n_neg, sum(pos * (nb + neg / 2.0)) AS u FROM A GROUP BY 1)
-SELECT POS.feature, coalesce(n_pos, 0) AS n_pos, coalesce(n_neg, 0) AS n_neg,
-       CASE WHEN n_pos > 0 AND n_neg > 0 THEN u / (n_pos * n_neg) END AS auc
-FROM POS LEFT JOIN U USING (feature)"""
-
-
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binned mutual information between each usable feature and the label."""
     feats = features_pinned(spark, data_dir)
