@@ -123,7 +123,7 @@ def top_deviations(features: DataFrame, n: int = 100) -> DataFrame:
     return (features.filter(F.col("cons_z_meter").isNotNull())
             .orderBy(F.abs("cons_z_meter").desc(), F.col("num_serie_contador").asc(), F.col("datetime").asc(),
                      F.col("consumption").asc_nulls_first(), F.col("codi_anomalia").asc_nulls_first(),
-                     F.col("data_inici").asc())
+                     F.col("data_inici").asc(), F.col("data_fi").asc(), F.col("polissa_id").asc())
             .limit(n)
             .select(*out_cols))
 

@@ -1,8 +1,8 @@
 """Feature screening, label metrics, correlation and redundancy pruning.
 
-Per-feature statistics come from one wide aggregate (a handful of sums per
-feature) or from the long form ``(feature, value, y)``; either way each is
-a single pass with map-side partial aggregation. Only per-feature or
+Per-feature statistics come from the long form ``(feature, value, y)``: a
+single pass with map-side partial aggregation and a small aggregate per
+feature group. Only per-feature or
 per-pair results (at most a few hundred rows) reach the driver, where the
 greedy pruning passes run over feature names, never over rows.
 """
@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,16 +34,18 @@ def _meta(spark, features: Sequence[str]) -> DataFrame:
 
 
 def feature_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature: position, missing ratio, sample std and variance (one pass)."""
-    aggs = [F.count(F.lit(1)).alias("_total")]
-    for f in features:
-        x = F.col(f).cast("double")
-        aggs += [F.count(x).alias(f"{f}|n"), F.stddev_samp(x).alias(f"{f}|std"), F.var_samp(x).alias(f"{f}|var")]
-    row = df.agg(*aggs)
-    stack = ", ".join(f"'{f}', {i + 1}, `{f}|n`, `{f}|std`, `{f}|var`" for i, f in enumerate(features))
-    return row.selectExpr("_total", f"stack({len(features)}, {stack}) AS (feature, position, n, std, variance)").select(
-        "feature", F.col("position").cast("int"), (1.0 - F.col("n") / F.col("_total")).alias("missing_ratio"),
-        "std", "variance")
+    """Per feature: position, missing ratio, sample std and variance.
+
+    One pass over the long form ``(feature, value)``: a small aggregate per
+    feature group, which stays inside code generation.
+    """
+    v = F.col("value")
+    g = long_form(df, features, None).groupBy("feature").agg(
+        F.count(F.lit(1)).alias("_total"), F.count(v).alias("_n"), F.stddev_samp(v).alias("std"),
+        F.var_samp(v).alias("variance"))
+    return _meta(df.sparkSession, features).join(g, "feature", "left").select(
+        "feature", F.col("position").cast("int"), (1.0 - F.col("_n") / F.col("_total")).alias("missing_ratio"),
+        "std", "variance").orderBy("position")
 
 
 def screen_lenient(df: DataFrame, features: Sequence[str], max_missing: float = 0.99,
@@ -74,21 +76,17 @@ def kept_features(screen: DataFrame) -> list[str]:
 def label_correlation(df: DataFrame, features: Sequence[str], label: str = "y_anom", min_n: int = 50) -> DataFrame:
     """Pearson (point-biserial) correlation with the label on complete pairs.
 
-    Co-moment aggregates give NULL instead of failing on a constant side;
-    correlations from fewer than ``min_n`` pairs are NULL.
+    Co-moment aggregates per feature over the long form give NULL instead of
+    failing on a constant side; fewer than ``min_n`` pairs give NULL.
     """
-    y = F.col(label).cast("double")
-    aggs = []
-    for f in features:
-        x = F.col(f).cast("double")
-        aggs += [F.regr_count(y, x).alias(f"{f}|n"), F.regr_sxy(y, x).alias(f"{f}|sxy"),
-                 F.regr_sxx(y, x).alias(f"{f}|sxx"), F.regr_syy(y, x).alias(f"{f}|syy")]
-    row = df.agg(*aggs)
-    stack = ", ".join(f"'{f}', {i + 1}, `{f}|n`, `{f}|sxy`, `{f}|sxx`, `{f}|syy`" for i, f in enumerate(features))
-    long = row.selectExpr(f"stack({len(features)}, {stack}) AS (feature, position, n_pairs, sxy, sxx, syy)")
+    y = F.col("y").cast("double")
+    x = F.col("value")
+    g = long_form(df, features, label).groupBy("feature").agg(
+        F.regr_count(y, x).alias("n_pairs"), F.regr_sxy(y, x).alias("sxy"), F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"))
     corr = F.when(F.col("n_pairs") >= min_n, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
-    out = long.select("feature", F.col("n_pairs").cast("long"), corr.alias("corr"))
-    from pyspark.sql import Window
+    out = _meta(df.sparkSession, features).join(g, "feature", "left").select(
+        "feature", F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"), corr.alias("corr"))
     w = Window.orderBy(F.col("corr").desc_nulls_last(), F.col("feature").asc())
     return out.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -149,7 +147,6 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str = "y_a
     binned = long.join(F.broadcast(cuts), "feature").select(
         "feature", "y", F.size(F.filter("_cuts", lambda c: c < F.col("value"))).alias("bin"))
     cells = binned.groupBy("feature", "bin", "y").agg(F.count(F.lit(1)).alias("n"))
-    from pyspark.sql import Window
     by_f = Window.partitionBy("feature")
     n = F.sum("n").over(by_f)
     n_bin = F.sum("n").over(Window.partitionBy("feature", "bin"))
