@@ -20,7 +20,7 @@ def connected_components(links: DataFrame, work: WorkTables, name: str) -> DataF
     to another one; no link gives an empty table.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
-    seen, step = None, 0
+    step = 0
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -29,7 +29,9 @@ def connected_components(links: DataFrame, work: WorkTables, name: str) -> DataF
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b")
         edges = work.save(small.union(lowest.select("a", F.col("m").alias("b"))).distinct(), f"{name}-{step}")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        # Stars are left once every node hangs on one node that hangs on none.
+        ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                              F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("e"))
+        if ends.groupBy("e.node").agg(F.sum("e.up").alias("up"), F.max("e.down").alias("down")).filter("up + down > 1 and up > 0").isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        seen, step = state, step + 1
+        step += 1

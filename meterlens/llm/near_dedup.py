@@ -7,8 +7,10 @@ miss probability. Pairs that survive are verified on their full sets.
 
 A group of n near copies has about n * n / 2 similar pairs. Only enough of
 them to connect the group are verified: every member first meets one pivot of
-each bucket it falls into, and full comparison is left to members that are
-still apart from others in their bucket.
+each bucket it falls into. A member that is then still apart from others in its
+bucket is compared with the whole main component there, most similar first,
+until one link is found; blocks of both meet within tasks, so these pairs never
+become rows. The few that remain are compared with each other.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ from meterlens.llm.text_arrays import mix, shingle_sets, slices
 
 BANDS, BAND_ROWS, COMPARED_AT_ONCE = 32, 6, 32
 MISS_PROBABILITY = 1e-3
+MEMBERS_AT_ONCE, ASKING_AT_ONCE = 1024, 128
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 32, (BANDS * BAND_ROWS, 2), dtype=np.uint32)
 
 
@@ -97,40 +101,62 @@ def _set_reader(size: int):
     return read
 
 
-def _comparer(threshold: float, miss: float):
-    least = least_matches(threshold, miss)
+def _likely(left: np.ndarray, right: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of signatures, row by row, that stay candidates to the end, and the number of their equal entries."""
+    alive, matches = np.arange(len(left)), np.zeros(len(left), np.int32)
+    for k, fewest in enumerate(least):
+        part = slice(k * COMPARED_AT_ONCE, (k + 1) * COMPARED_AT_ONCE)
+        matches[alive] += (left[alive, part] == right[alive, part]).sum(axis=1, dtype=np.int32)
+        alive = alive[matches[alive] >= fewest]
+    return alive, matches[alive]
 
+
+def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, len(_SEEDS))
+
+
+def _comparer(least: np.ndarray):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, len(_SEEDS)) for c in ("ea", "eb"))
-            alive, matches = np.arange(len(left)), np.zeros(len(left), np.int32)
-            for k, fewest in enumerate(least):
-                part = slice(k * COMPARED_AT_ONCE, (k + 1) * COMPARED_AT_ONCE)
-                matches[alive] += (left[alive, part] == right[alive, part]).sum(axis=1, dtype=np.int32)
-                alive = alive[matches[alive] >= fewest]
+            alive, matches = _likely(_signatures(batch.column("ea")), _signatures(batch.column("eb")), least)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a").take(pa.array(alive)), batch.column("b").take(pa.array(alive)), pa.array(matches[alive])], ["a", "b", "matches"])
+                [batch.column("a").take(pa.array(alive)), batch.column("b").take(pa.array(alive)), pa.array(matches)], ["a", "b", "matches"])
     return compare
 
 
-def _verifier(threshold: float):
+def _linked(left: pa.Scalar, right: pa.Scalar, percent: int) -> bool:
+    """Whether two sets have the similarity, by their sorted hashes."""
+    x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    common = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
+def _verifier(percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for left, right in zip(batch.column("sa"), batch.column("sb")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
-                if min(len(x), len(y)) < threshold * max(len(x), len(y)) - 1e-9:
-                    linked.append(False)
-                    continue
-                at = np.minimum(np.searchsorted(x, y), len(x) - 1)
-                common = int((x[at] == y).sum())
-                linked.append(100 * common >= round(100 * threshold) * (len(x) + len(y) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
+            linked = pa.array([_linked(x, y, percent) for x, y in zip(batch.column("sa"), batch.column("sb"))], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(linked)
     return verify
 
 
+def _attacher(least: np.ndarray, percent: int):
+    """Finds for each asking node of a block one member of a component that it is linked with."""
+    def attach(block: pa.Table) -> pa.Table:
+        asks = block.column("asks").combine_chunks()
+        asking, members = block.filter(asks), block.filter(pc.invert(asks))
+        left, right, links = _signatures(asking.column("entries")), _signatures(members.column("entries")), []
+        for k in range(len(left)):
+            alive, matches = _likely(np.broadcast_to(left[k], right.shape), right, least)
+            own = asking.column("shingles")[k]
+            found = next((m for m in alive[np.argsort(-matches, kind="stable")].tolist() if _linked(own, members.column("shingles")[m], percent)), None)
+            if found is not None:
+                links.append((asking.column("node")[k].as_py(), members.column("node")[found].as_py()))
+        return pa.table({c: pa.array([x[i] for x in links], pa.int64()) for i, c in enumerate("ab")})
+    return attach
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                           threshold: float = 0.8, miss: float = MISS_PROBABILITY) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``threshold`` (whole hundredths) or more.
@@ -164,46 +190,53 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = work.save(texts.select("text").mapInArrow(_set_reader(shingle_words), "node long, shingles binary")
                      .join(nodes, "node").groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
 
-    def similar(pairs: DataFrame) -> DataFrame:
+    least, percent = least_matches(threshold, miss), round(100 * threshold)
+
+    def likely(pairs: DataFrame) -> DataFrame:
         left, right = (entries.select(F.col("node").alias(c), F.col("entries").alias(f"e{c}")) for c in "ab")
-        return pairs.join(left, "a").join(right, "b").mapInArrow(_comparer(threshold, miss), "a long, b long, matches int")
+        return pairs.distinct().join(left, "a").join(right, "b").mapInArrow(_comparer(least), "a long, b long, matches int")
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame) -> DataFrame:
         left, right = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
-        return pairs.join(left, "a").join(right, "b").mapInArrow(_verifier(threshold), "a long, b long, linked boolean")
-
-    def best(pairs: DataFrame) -> DataFrame:
-        """The most similar pair of each node."""
-        ends = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.struct(
-            F.col("b").alias("node"), F.col("a").alias("other")))).alias("e"), "matches")
-        top = ends.groupBy("e.node").agg(F.max(F.struct("matches", F.col("e.other").alias("other"))).alias("top"))
-        return top.select(*ordered("node", "top.other")).distinct()
-
-    def ordered(x: str, y: str) -> list:
-        return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
-    def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-        """Pairs whose ends are not connected yet."""
-        for c in "ab":
-            pairs = pairs.join(roots.select(F.col("node").alias(c), F.col("root").alias(f"r{c}")), c, "left")
-        return pairs.filter(F.coalesce("ra", "a") != F.coalesce("rb", "b")).drop("ra", "rb")
-
-    candidates = work.save(similar(members.filter("node <> pivot").select(*ordered("node", "pivot")).distinct()), "pivot-pairs")
-    tested = work.save(verified(best(candidates)), "tested-0")
-    roots = connected_components(tested.filter("linked"), work, "roots-0")
-
-    # Members of one bucket in different components may still be linked by a pair without the pivot.
-    placed = members.join(roots, "node", "left").select("bucket", "node", "pivot", F.coalesce("root", "node").alias("root"))
-    sizes = placed.groupBy("bucket", "root").count()
-    main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("top"), F.count("*").alias("parts")).filter("parts > 1")
-    placed = placed.join(main.select("bucket", F.col("top.root").alias("main")), "bucket").filter("node <> pivot")
-    loose = placed.filter("root <> main").select("bucket", F.col("node").alias("x"), F.col("root").alias("rx"))
-    rest = loose.join(placed, "bucket").filter((F.col("rx") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("x") < F.col("node"))))
-    candidates = work.save(candidates.union(similar(rest.select(*ordered("x", "node")).distinct())), "pairs")
-    for step, choose in enumerate((best, lambda pairs: pairs.select("a", "b").distinct()), 1):
-        left = apart(candidates.join(tested.select("a", "b"), ["a", "b"], "left_anti"), roots)
-        tested = tested.union(work.save(verified(choose(left)), f"tested-{step}"))
-        roots = connected_components(tested.filter("linked"), work, f"roots-{step}")
+        return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_verifier(percent), "a long, b long")
+
+    def outside(roots: DataFrame) -> DataFrame:
+        """Nodes outside the main component of their bucket, with their own component and the main one."""
+        placed = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("own"))
+        parts = placed.groupBy("bucket", "own").count().groupBy("bucket").agg(F.max(F.struct("count", "own")).alias("top"), F.count("*").alias("parts"))
+        return placed.join(parts.filter("parts > 1").select("bucket", F.col("top.own").alias("main")), "bucket").filter("own <> main")
+
+    # First each node with its most similar pivot; of all that are clearly similar the smallest, on which many agree.
+    candidates = work.save(likely(members.filter("node <> pivot").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))), "candidates")
+    sure = F.least("matches", F.lit(round(len(_SEEDS) * (1 + threshold) / 2)))
+    ends = candidates.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.struct(
+        F.col("b").alias("node"), F.col("a").alias("other")))).alias("e"), sure.alias("sure"))
+    top = ends.groupBy("e.node").agg(F.min(F.struct(-F.col("sure"), F.col("e.other").alias("other"))).alias("top"))
+    roots = connected_components(work.save(linked(top.select(F.least("node", "top.other").alias("a"), F.greatest("node", "top.other").alias("b")).distinct()), "links-0"), work, "roots-0")
+    joined = lambda more: roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more)
+
+    # Then nodes outside the main component of a bucket with that component.
+    asking = work.save(outside(roots).select("node", F.col("main").alias("root")).distinct(), "asking")
+    known = entries.select("node", "entries").join(sets, "node").join(roots.withColumnRenamed("root", "own"), "node", "left").withColumn(
+        "own", F.coalesce("own", "node"))
+    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    asked = asking.groupBy("root").agg(F.count("*").alias("n")).join(sizes, "root", "left").select(
+        "root", F.expr(f"n div {ASKING_AT_ONCE} + 1").alias("rows"), F.expr(f"coalesce(size, 1) div {MEMBERS_AT_ONCE} + 1").alias("columns"))
+    every = lambda n: F.explode(F.expr(f"sequence(0, {n} - 1)"))
+    of = ["root", "node", "entries", "shingles"]
+    blocks = asking.join(asked, "root").join(known, "node").select(*of, F.expr("pmod(node, rows)").alias("row"), every("columns").alias("column"), F.lit(True).alias("asks"))
+    blocks = blocks.union(known.join(asked, F.col("own") == F.col("root")).select(
+        *of, every("rows").alias("row"), F.expr("pmod(node, columns)").alias("column"), F.lit(False).alias("asks")))
+    more = work.save(blocks.groupBy("root", "row", "column").applyInArrow(_attacher(least, percent), "a long, b long"), "links-1")
+    roots = connected_components(joined(more), work, "roots-1")
+
+    # What is still outside, with each other.
+    rest = work.save(outside(roots).select("bucket", "node", "own"), "rest")
+    pairs = rest.select("bucket", F.col("node").alias("a"), F.col("own").alias("oa")).join(
+        rest.select("bucket", F.col("node").alias("b"), F.col("own").alias("ob")), "bucket").filter("a < b and oa <> ob").select("a", "b")
+    more = work.save(linked(likely(pairs)), "links-2")
+    if not more.isEmpty():
+        roots = connected_components(joined(more), work, "roots-2")
 
     grouped = sketches.select("id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.filter("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
