@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +33,7 @@ from meterlens.llm.text_arrays import mix, slices
 SEQUENCE_TOKENS, SHARD_SEQUENCES = 1024, 1 << 14
 VOCABULARY = "byte_bpe_50k.tiktoken"
 ROUNDS = 4
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 # How the vocabulary's texts are split before byte pairs are merged.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -60,26 +63,23 @@ def feistel(x: np.ndarray, n: int, key: int, inverse: bool = False) -> np.ndarra
 
 
 class Tokenizer(dict):
-    """Token ids as little-endian 16-bit numbers, remembered for each word with the white space before it.
+    """Token ids as 16-bit numbers, remembered for each word with the white space before it.
 
     No piece that the vocabulary splits texts into goes on from another
     character into white space, so the parts can be encoded one by one.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        import re
-
-        import tiktoken
         super().__init__()
         blank = r"\t-\r \x85\xa0  -     　"
         self.parts = re.compile(f"[{blank}]*[^{blank}]+|[{blank}]+").findall
         self.encoding = tiktoken.Encoding("byte-pairs", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-        self.end = np.array([len(ranks)], "<u2").tobytes()
+        self.end = array("H", [len(ranks)]).tobytes()
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[part] = np.array(self.encoding.encode_ordinary(part), "<u2").tobytes()
+        found = self[part] = array("H", self.encoding.encode_ordinary(part)).tobytes()
         return found
 
     def encode(self, text: str | None) -> bytes:
@@ -189,7 +189,7 @@ def read_training_order(shards: list[dict], from_slot: int = 0, sequence_tokens:
             with store.open_input_file(path) as file:
                 file.seek(2 * sequence_tokens * skip)
                 for _ in range(skip, shard["n_sequences"]):
-                    yield np.frombuffer(file.read(2 * sequence_tokens), "<u2")
+                    yield np.frombuffer(file.read(2 * sequence_tokens), np.uint16)
 
 
 def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
