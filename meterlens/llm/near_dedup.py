@@ -30,6 +30,7 @@ from meterlens.llm.text_arrays import mix, shingle_sets, slices
 BANDS, BAND_ROWS, COMPARED_AT_ONCE = 32, 6, 32
 MISS_PROBABILITY = 1e-3
 MEMBERS_AT_ONCE, ASKING_AT_ONCE = 1024, 128
+FILTER_BITS = 1 << 26
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 32, (BANDS * BAND_ROWS, 2), dtype=np.uint32)
 
 
@@ -91,13 +92,29 @@ def _sketcher(size: int):
     return sketch
 
 
-def _set_reader(size: int):
+def _place(id_col: str) -> F.Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(FILTER_BITS))
+
+
+def _filter_bits(entries: DataFrame) -> np.ndarray:
+    """A Bloom filter of the ids in ``entries``. Its size is fixed; when it fills up, it only lets more texts through."""
+    words = entries.select(_place("id").alias("p")).groupBy(F.expr("p div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(p % 64)))").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return bits
+
+
+def _set_reader(size: int, bits: np.ndarray):
+    """Sets of the texts whose ids pass the filter, so that the other texts are not shuffled to find that out."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashes, first = shingle_sets(batch.column("text"), size)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(_set_keys(hashes, first)),
-                pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], ["node", "shingles"])
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            wanted = batch.filter(pa.array(bits[place >> 6] >> (place & 63) & 1 == 1))
+            for part in slices([wanted]):
+                hashes, first = shingle_sets(part.column("text"), size)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(_set_keys(hashes, first)),
+                    pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], ["node", "shingles"])
     return read
 
 
@@ -185,10 +202,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "bucket", "node", F.col("low").bitwiseXOR(F.col("bucket")).alias("pivot")).distinct(), "members")
     nodes = members.select("node").distinct()
     known = sketches.join(nodes, "node")
-    entries = work.save(known.groupBy("node").agg(F.first("entries").alias("entries"), F.min("id").alias("id")), "entries")
-    texts = source.join(entries.select("id").distinct().withColumnRenamed("id", "known_id"), F.col("id").eqNullSafe(F.col("known_id")))
-    sets = work.save(texts.select("text").mapInArrow(_set_reader(shingle_words), "node long, shingles binary")
-                     .join(nodes, "node").groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
+    entries = work.save(known.groupBy("node").agg(F.first("entries").alias("entries"), F.first("n_shingles").alias("size"), F.min("id").alias("id")), "entries")
+    found = source.select("text", _place("id").alias("place")).mapInArrow(_set_reader(shingle_words, _filter_bits(entries)), "node long, shingles binary")
+    sets = work.save(found.join(nodes, "node").groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
 
     least, percent = least_matches(threshold, miss), round(100 * threshold)
 
@@ -231,9 +247,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     roots = connected_components(joined(more), work, "roots-1")
 
     # What is still outside, with each other.
-    rest = work.save(outside(roots).select("bucket", "node", "own"), "rest")
-    pairs = rest.select("bucket", F.col("node").alias("a"), F.col("own").alias("oa")).join(
-        rest.select("bucket", F.col("node").alias("b"), F.col("own").alias("ob")), "bucket").filter("a < b and oa <> ob").select("a", "b")
+    rest = work.save(outside(roots).join(entries.select("node", "size"), "node").select("bucket", "node", "own", "size"), "rest")
+    left, right = (rest.select("bucket", F.col("node").alias(c), F.col("own").alias(f"o{c}"), F.col("size").alias(f"n{c}")) for c in "ab")
+    near_size = f"100 * least(na, nb) >= {percent} * greatest(na, nb)"  # sets of other sizes cannot be similar enough
+    pairs = left.join(right, "bucket").filter(f"a < b and oa <> ob and {near_size}").select("a", "b")
     more = work.save(linked(likely(pairs)), "links-2")
     if not more.isEmpty():
         roots = connected_components(joined(more), work, "roots-2")

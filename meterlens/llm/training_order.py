@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import uuid
 import zlib
 from array import array
@@ -31,7 +30,7 @@ from meterlens.llm.storage import WorkTables
 from meterlens.llm.text_arrays import mix, slices
 
 SEQUENCE_TOKENS, SHARD_SEQUENCES = 1024, 1 << 14
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 ROUNDS = 4
 REMEMBERED = 1_000_000
 
@@ -62,29 +61,41 @@ def feistel(x: np.ndarray, n: int, key: int, inverse: bool = False) -> np.ndarra
     return out.astype(np.int64)
 
 
-class Tokenizer(dict):
-    """Token ids as 16-bit numbers, remembered for each word with the white space before it.
+class Memory(dict):
+    """Token ids, as 16-bit numbers, of texts that begin with ``lead``; keys go without it."""
 
-    No piece that the vocabulary splits texts into goes on from another
-    character into white space, so the parts can be encoded one by one.
-    """
-
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, encoding: tiktoken.Encoding, lead: str = ""):
         super().__init__()
-        blank = r"\t-\r \x85\xa0  -     　"
-        self.parts = re.compile(f"[{blank}]*[^{blank}]+|[{blank}]+").findall
-        self.encoding = tiktoken.Encoding("byte-pairs", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-        self.end = array("H", [len(ranks)]).tobytes()
+        self.encoding, self.lead = encoding, lead
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[part] = array("H", self.encoding.encode_ordinary(part)).tobytes()
+        found = self[part] = array("H", self.encoding.encode_ordinary(self.lead + part)).tobytes()
         return found
 
+
+class Tokenizer:
+    """Encodes texts word by word and remembers words.
+
+    No piece that the vocabulary splits texts into goes on from another
+    character into a space, so words that begin with a single space can be encoded one by
+    one. A text with a run of spaces is encoded as a whole.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding("byte-pairs", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.first, self.later = Memory(self.encoding), Memory(self.encoding, " ")
+        self.end = array("H", [len(ranks)]).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """The text's tokens, then the end-of-text token."""
-        return b"".join([self[p] for p in self.parts(text or "")]) + self.end
+        if not text:
+            return self.end
+        if "  " in text:
+            return array("H", self.encoding.encode_ordinary(text)).tobytes() + self.end
+        first, *later = text.split(" ")
+        return b"".join([self.first[first], *[self.later[word] for word in later], self.end])
 
 
 def read_ranks(folder: str) -> dict[bytes, int]:
