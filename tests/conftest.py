@@ -24,15 +24,16 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-
+    from pyspark import SparkConf
+    from pyspark.sql import SparkSession
 
     from meterlens.session import build_session
 
+    if not SparkConf().get("spark.checkpoint.dir"):  # a running session no longer takes this setting
+        SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config(
+            "spark.checkpoint.dir", tempfile.mkdtemp(prefix="meterlens-ckpt-")).getOrCreate()
     spark = build_session("local[4]", app_name="meterlens-tests", shuffle_partitions=8)
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.getCheckpointDir() is None:
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meterlens-ckpt-"))
     if not spark.conf.get("meterlens.output.dir", None):
         spark.conf.set("meterlens.output.dir", tempfile.mkdtemp(prefix="meterlens-out-"))
     yield spark
-
