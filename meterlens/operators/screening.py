@@ -152,7 +152,10 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str = "y_a
     n_bin = F.sum("n").over(Window.partitionBy("feature", "bin"))
     n_y = F.sum("n").over(Window.partitionBy("feature", "y"))
     terms = cells.select("feature", (F.col("n") / n * F.log((F.col("n") * n) / (n_bin * n_y))).alias("_t"))
-    mi = terms.groupBy("feature").agg(F.greatest(F.sum("_t"), F.lit(0.0)).alias("mutual_info"))
+    # With few rows chance alone adds about (filled bins - 1) / (2 * rows).
+    chance = cells.groupBy("feature").agg(((F.countDistinct("bin") - 1) / (2 * F.sum("n"))).alias("_chance"))
+    mi = terms.groupBy("feature").agg(F.sum("_t").alias("_mi")).join(chance, "feature").select(
+        "feature", F.greatest(F.col("_mi") - F.col("_chance"), F.lit(0.0)).alias("mutual_info"))
     return _meta(df.sparkSession, features).join(mi, "feature", "left").orderBy("position").select(
         "feature", "mutual_info")
 

@@ -29,7 +29,8 @@ def run_ingest_telemetry(spark: SparkSession, source: str, out_dir: str) -> Data
     Fails before writing if the time, consumption or both id columns are
     absent; NaN consumption becomes NULL; every row is kept.
     """
-    readings = read_readings(spark, source).select(*READING_COLUMNS)
+    readings = read_readings(spark, source)
+    readings = readings.select(*READING_COLUMNS, *[c for c in readings.columns if c not in READING_COLUMNS])
     path = f"{out_dir}/readings.parquet"
     write_parquet(readings, path)
     return spark.read.parquet(path)

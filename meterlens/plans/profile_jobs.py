@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterlens.operators import cleaning, profiling, summaries
 from meterlens.operators.features import entity_features as _entity_features
 from meterlens.plans import base
+from meterlens.sources.readers import table_path
 from meterlens.session import output_root
 from meterlens.sources.schema import CLEAN_COLUMNS
 from meterlens.sources.writers import write_json_record, write_parquet
@@ -172,7 +173,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older sample export against the telemetry export, column by column."""
-    return profiling.compare_datasets(base.sample_raw(spark, data_dir), base.telemetry_raw(spark, data_dir))
+    return profiling.compare_datasets(*(spark.read.parquet(table_path(data_dir, name)) for name in ("sample_readings", "telemetry_readings")))
 
 
 def id_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,31 +43,38 @@ def require_reading_columns(columns: Iterable[str]) -> None:
         raise ValueError(f"readings input lacks required columns: {', '.join(missing)}")
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                  optional: Iterable[str] = ()) -> DataFrame:
     """Read with a declared schema (no inference), matching names case-insensitively.
 
     The file's own column names are checked first, so a missing declared
-    column fails here instead of silently reading as NULL.
+    column fails here instead of silently reading as NULL; only ``optional``
+    ones may be absent. Columns that are not declared follow the declared ones
+    with their own types.
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
-    present = reader.load(path).columns
-    by_key = {c.strip().upper(): c for c in present}
-    absent = [f.name for f in schema.fields if f.name.strip().upper() not in by_key]
+    own = reader.load(path).schema
+    by_key = {f.name.strip().upper(): f.name for f in own}
+    filled = [f for f in schema.fields if f.name in optional and f.name.strip().upper() not in by_key]
+    absent = [f.name for f in schema.fields if f not in filled and f.name.strip().upper() not in by_key]
     if absent:
         raise ValueError(f"{path} lacks declared columns: {', '.join(absent)}")
-    file_schema = T.StructType([T.StructField(by_key[f.name.strip().upper()], f.dataType, True)
-                                for f in schema.fields])
+    declared = [T.StructField(by_key[f.name.strip().upper()], f.dataType, True) for f in schema.fields if f not in filled]
+    names = {f.name for f in declared}
+    file_schema = T.StructType(declared + [f for f in own if f.name not in names])
     df = spark.read.format(fmt).schema(file_schema)
     if fmt == "csv":
         df = df.option("header", True)
-    return df.load(path)
+    return df.load(path).withColumns({f.name: F.lit(None).cast(f.dataType) for f in filled})
 
 
 def read_telemetry_raw(spark: SparkSession, path: str) -> DataFrame:
-    """The hourly telemetry export under its declared raw schema."""
-    return read_declared(spark, path, TELEMETRY_SCHEMA)
+    """The hourly telemetry export under its declared raw schema; one of the two id columns may be absent."""
+    require_reading_columns(spark.read.parquet(path).columns)
+    ids = [f.name for f in TELEMETRY_SCHEMA.fields if canonical_name(f.name) in ID_COLUMNS]
+    return read_declared(spark, path, TELEMETRY_SCHEMA, optional=ids)
 
 
 def readings_from_raw(raw: DataFrame) -> DataFrame:
@@ -102,10 +109,7 @@ _INTEGER_TEXT = r"^-?[0-9]+$"
 def parse_timestamp_text(c) -> F.Column:
     """Trimmed 'YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS' naming a real time, else NULL."""
     t = F.trim(F.col(c) if isinstance(c, str) else c)
-    full = F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))
-    day = F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))
-    parsed = F.when(F.length(t) > 10, full).otherwise(day)
-    return F.when(t.rlike(_TS_TEXT), parsed).cast("timestamp_ntz")
+    return F.when(t.rlike(_TS_TEXT), t.try_cast("timestamp_ntz"))
 
 
 def parse_decimal_text(c) -> F.Column:

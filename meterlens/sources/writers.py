@@ -25,7 +25,9 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("header", True)
      .option("nullValue", "")
      .option("emptyValue", '""')
-     .option("escapeQuotes", True)
+     .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
      .option("dateFormat", "yyyy-MM-dd")
