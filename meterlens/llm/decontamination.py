@@ -55,7 +55,7 @@ class BlockMaxIndex:
         term, item = np.divmod(pairs, max(1, len(lengths)))
         found = np.bincount(term, minlength=len(self.terms))
         weight = np.log1p((len(lengths) - found + 0.5) / (found + 0.5))[term] * tf * (K1 + 1) / (
-            tf + K1 * (1 - B + B * lengths[item] / max(1, lengths.mean())))
+            tf + K1 * (1 - B + B * lengths[item] * len(lengths) / max(1, lengths.sum())))
         weight /= np.bincount(item, weight, len(lengths))[item]
         weight[lengths[item] < LEAST_WORDS] = 0
         self.present = np.zeros(len(self.terms), bool)

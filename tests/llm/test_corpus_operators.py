@@ -74,7 +74,7 @@ def test_toxic_spans_are_code_points(spark):
     bad = "grumblefink"  # a made-up insult
     rng = random.Random(4)
     words = lambda: " ".join("".join(rng.choices("abcdefghij", k=4)) for _ in range(6))
-    rows = [(i, f"é ü {words()} {bad if i % 2 else 'friend'} {words()}") for i in range(200)]
+    rows = [(i, f"é{words()} {bad if i % 2 else 'friend'} {words()}") for i in range(200)]
     docs = spark.createDataFrame(rows + [(900, None), (901, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
     found = {r.doc_id: r for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
