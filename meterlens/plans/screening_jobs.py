@@ -115,8 +115,9 @@ def prune_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.prune_keep_last(kept, pairs, 0.95)
 
 
-def relevance_pruning(feats: DataFrame, kept: list[str], mi: dict, variance: dict, threshold: float = 0.95):
-    pairs = screening.pair_correlations(feats, kept, pairwise=False)
+def relevance_pruning(feats: DataFrame, kept: list[str], mi: dict, variance: dict, threshold: float = 0.95,
+                      medians: dict | None = None):
+    pairs = screening.pair_correlations(feats, kept, medians, pairwise=False)
     corr = {(r["a"], r["b"]): r["abs_corr_imputed"] for r in pairs.collect() if r["abs_corr_imputed"] is not None}
     return screening.greedy_prune(kept, corr, mi, threshold, fallback=variance)
 

@@ -14,12 +14,6 @@ from meterlens.sources.writers import write_parquet, write_text_lines
 
 F_LIST = list(CANDIDATE_FEATURES)
 
-# Forest size for the cross-validated jobs run through the query registry.
-# The library default (600 trees, depth up to 30) is kept for direct calls.
-CV_TREES = 40
-CV_DEPTH = 10
-CV_REPEATS = 5
-
 
 def _strict_pruned(feats: DataFrame) -> list[str]:
     kept = screening.kept_features(screening.screen_strict(feats, F_LIST, 0.4))
@@ -48,24 +42,23 @@ def select_features(spark: SparkSession, data_dir: str, top_k: int | None = 50)
 
 
 def _univariate(feats: DataFrame):
-    screen = screening.screen_lenient(feats, F_LIST)
-    kept = screening.kept_features(screen)
+    st = {r["feature"]: r for r in screening.screen_lenient(feats, F_LIST).collect()}
+    kept = [f for f in F_LIST if st[f]["kept"]]
+    medians = screening.feature_medians(feats, kept)
     corr = {r["feature"]: r["corr"] for r in screening.label_correlation(feats, kept).collect()}
-    mi = {r["feature"]: r["mutual_info"] for r in screening.mutual_information(feats, kept).collect()}
+    mi = {r["feature"]: r["mutual_info"] for r in screening.mutual_information(feats, kept, medians=medians).collect()}
     auc = {r["feature"]: r["auc"] for r in screening.feature_auc(feats, kept).collect()}
-    st = {r["feature"]: r for r in screen.collect()}
     rows = [(f, corr.get(f), mi.get(f), auc.get(f), st[f]["missing_ratio"], st[f]["variance"]) for f in kept]
     variance = {f: st[f]["variance"] for f in kept}
-    return kept, rows, mi, variance
+    return kept, rows, mi, variance, medians
 
 
 def _cv(spark: SparkSession, data_dir: str, permutation: bool):
     feats = features_pinned(spark, data_dir)
-    kept, uni_rows, mi, variance = _univariate(feats)
-    pruned, _ = relevance_pruning(feats, kept, mi, variance)
+    kept, uni_rows, mi, variance, medians = _univariate(feats)
+    pruned, _ = relevance_pruning(feats, kept, mi, variance, medians=medians)
     folds = splitting.group_kfold(feats, "num_serie_contador", 5)
-    res = importance.cross_validate(feats, pruned, folds, "num_serie_contador", "y_anom", CV_TREES, CV_DEPTH, 42,
-                                    CV_REPEATS, permutation)
+    res = importance.cross_validate(feats, pruned, folds, "num_serie_contador", permutation=permutation)
     return feats, pruned, uni_rows, res
 
 
@@ -110,7 +103,7 @@ def _metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
 def rank_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """0-to-1 rank scores of AUC, |correlation| and missingness per feature."""
     feats = features_pinned(spark, data_dir)
-    _, rows, _, _ = _univariate(feats)
+    _, rows, _, _, _ = _univariate(feats)
     uni = spark.createDataFrame(rows, "feature string, corr_y double, mutual_info double, auc_uni double, "
                                       "missing_ratio double, variance double").withColumn("abs_corr", F.abs("corr_y"))
     return importance.rank_normalize(uni, {"auc": ("auc_uni", True), "abs_corr": ("abs_corr", True),
@@ -147,6 +140,6 @@ def select_features_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
 def l1_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute L1-logistic coefficients of the pruned features."""
     feats = features_pinned(spark, data_dir)
-    kept, _, mi, variance = _univariate(feats)
-    pruned, _ = relevance_pruning(feats, kept, mi, variance)
+    kept, _, mi, variance, medians = _univariate(feats)
+    pruned, _ = relevance_pruning(feats, kept, mi, variance, medians=medians)
     return importance.l1_importance(feats, pruned)
