@@ -7,6 +7,7 @@ toxic documents far more often than chance allows.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -121,22 +122,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Fit on about ``rows_per_class`` labelled documents of each class, drawn by a hash of their ids.
 
     Texts over ``LONGEST_TRAINING_TEXT`` characters are not drawn. None if either
-    class is missing.
+    class is missing. One task holds the drawn texts and fits; the driver gets the model alone.
     """
     known = labels.select(F.col(id_col).alias("known_id"), F.col(label_col).cast("int").alias("toxic")).filter("toxic in (0, 1) and known_id is not null")
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, rows_per_class / max(1, counts.get(1, 0))).otherwise(rows_per_class / max(1, counts.get(0, 0)))
     drawn = known.filter(F.pmod(F.xxhash64("known_id"), F.lit(1 << 20)) < share * (1 << 20))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.length("text") <= LONGEST_TRAINING_TEXT).join(
-        F.broadcast(drawn), F.col("id") == F.col("known_id")).select("id", "text", "toxic").toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
-    if not len(rows):
-        return None
-    rows = rows.take(without_copies(rows.column("text").combine_chunks()))
-    toxic = rows.column("toxic").to_numpy()
-    if len(set(toxic)) < 2:
-        return None
-    weights = np.where(toxic == 1, counts[1] / (toxic == 1).sum(), counts[0] / (toxic == 0).sum())
-    return ToxicityModel(rows.column("text").combine_chunks(), toxic, weights / weights.mean())
+        F.broadcast(drawn), F.col("id") == F.col("known_id")).select("id", "text", "toxic")
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
+        rows = rows.take(without_copies(rows.column("text").combine_chunks()))
+        toxic = rows.column("toxic").to_numpy()
+        if len(set(toxic)) < 2:
+            return pa.table({"model": pa.array([], pa.binary())})
+        weights = np.where(toxic == 1, counts[1] / (toxic == 1).sum(), counts[0] / (toxic == 0).sum())
+        return pa.table({"model": [pickle.dumps(ToxicityModel(rows.column("text").combine_chunks(), toxic, weights / weights.mean()))]})
+
+    fitted = rows.groupBy().applyInArrow(fit, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else None
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
