@@ -132,17 +132,21 @@ def box_stats(df: DataFrame, key: str = "polissa_id", value: str = "consumption"
               relative_error: float | None = None) -> DataFrame:
     """Per contract, over positive values: quartiles, IQR, whiskers at the last
     values within 1.5 IQR, and the outlier count."""
-    x = F.col(value)
-    pos = df.filter(x > 0).select(key, value)
-    q = pos.groupBy(key).agg(F.count(F.lit(1)).alias("n_positive"),
-                             _pct(x, [0.25, 0.5, 0.75], relative_error).alias("_q")).select(
-        key, "n_positive", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    x, n = F.col(value), F.col("n")
+    positive = df.filter(x > 0)
+    values = positive.groupBy(key, value).agg(F.count(F.lit(1)).alias("n"))  # so that a large contract is small before the join
+    quartiles = [0.25, 0.5, 0.75]
+    if relative_error:
+        q = positive.groupBy(key).agg(F.count(F.lit(1)).alias("n_positive"), _pct(x, quartiles, relative_error).alias("_q"))
+    else:
+        q = values.groupBy(key).agg(F.sum(n).alias("n_positive"), F.percentile(x, quartiles, n).alias("_q"))
+    q = q.select(key, "n_positive", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    w = pos.join(q, key).groupBy(key, "n_positive", "q1", "median", "q3", "iqr").agg(
+    w = values.join(q, key).groupBy(key, "n_positive", "q1", "median", "q3", "iqr").agg(
         F.min(F.when(x >= lo_fence, x)).alias("whisker_lo"), F.max(F.when(x <= hi_fence, x)).alias("whisker_hi"),
-        F.count_if((x < lo_fence) | (x > hi_fence)).alias("n_outliers"))
+        F.sum(F.when((x < lo_fence) | (x > hi_fence), n).otherwise(0)).alias("n_outliers"))
     return w.select(key, "n_positive", "q1", "median", "q3", "iqr", "whisker_lo", "whisker_hi", "n_outliers")
 
 
@@ -181,13 +185,15 @@ def entity_mode(billing: DataFrame, key: str = "polissa_id") -> DataFrame:
 def entity_thresholds(df: DataFrame, key: str = "polissa_id", value: str = "consumption", q: float = 0.99,
                       relative_error: float | None = None) -> DataFrame:
     """Per contract: its own ``q`` percentile, and the readings above it."""
-    x = F.col(value)
-    thr = df.groupBy(key).agg(_pct(x, q, relative_error).alias("threshold"), F.count(x).alias("n_valid")).filter(
-        F.col("n_valid") > 0)
+    x, n = F.col(value), F.col("n")
+    values = df.filter(x.isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("n"), F.min("datetime").alias("first_time"))
+    if relative_error:
+        thr = df.filter(x.isNotNull()).groupBy(key).agg(_pct(x, q, relative_error).alias("threshold"), F.count(x).alias("n_valid"))
+    else:
+        thr = values.groupBy(key).agg(F.percentile(x, q, n).alias("threshold"), F.sum(n).alias("n_valid"))
     above = x > F.col("threshold")
-    return (df.select(key, value, "datetime").join(thr, key)
-            .groupBy(key, "threshold", "n_valid")
-            .agg(F.count_if(above).alias("n_alerts"), F.min(F.when(above, F.col("datetime"))).alias("first_alert")))
+    return values.join(thr, key).groupBy(key, "threshold", "n_valid").agg(
+        F.sum(F.when(above, n).otherwise(0)).alias("n_alerts"), F.min(F.when(above, F.col("first_time"))).alias("first_alert"))
 
 
 def season_profile(df: DataFrame, key: str = "polissa_id", value: str = "consumption") -> DataFrame:

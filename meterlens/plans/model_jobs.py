@@ -137,21 +137,20 @@ MODELING_TABLE_SQL = W + base.FEATURES_SQL + "\nSELECT " + ", ".join(
 
 
 def prepare_model_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Modelling table split by meter; writes one Parquet per split, the
-    assignments, a column manifest, train statistics, class weights and a
+    """Modelling table split by meter; writes one Parquet per split, the split
+    of every row, a column manifest, train statistics, class weights and a
     split summary. Returns one row per meter."""
     feats = checkpoint(base.features(spark, data_dir))
     table = modeling_columns(feats)
-    assign = meter_split(feats)
-    with_split = table.join(assign, "num_serie_contador", "left").withColumn(
-        "split", F.coalesce("split", F.lit("unk")))
     out = f"{output_root(spark)}/model_splits"
-    write_parquet(with_split, f"{out}/splits.parquet", partition_by=["split"])
-    write_parquet(assign, f"{out}/assignments.parquet")
+    write_parquet(table.join(meter_split(feats), "num_serie_contador", "left").withColumn(
+        "split", F.coalesce("split", F.lit("unk"))), f"{out}/splits.parquet", partition_by=["split"])
+    with_split = spark.read.parquet(f"{out}/splits.parquet")  # the split is worked out once
+    write_parquet(with_split.select(*ID_TIME_COLUMNS, "split"), f"{out}/assignments.parquet")
     write_json_record(spark, column_manifest(table), f"{out}/columns_manifest.json")
     train = with_split.filter(F.col("split") == "train")
     write_parquet(preprocessing.train_stats(train, F_LIST), f"{out}/train_stats.parquet")
-    write_parquet(preprocessing.class_weights(train, table), f"{out}/class_weights.parquet")
+    write_parquet(preprocessing.class_weights(train, with_split), f"{out}/class_weights.parquet")
     write_parquet(preprocessing.split_summary(with_split, len(F_LIST)), f"{out}/split_summary.parquet")
     return with_split.groupBy("num_serie_contador", "split").agg(F.count(F.lit(1)).alias("n_rows"))
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from meterlens.operators import (
     cleaning, evaluation, features, importance, isolation, preprocessing, screening, series, splitting,
 )
+from meterlens.plans import model_jobs
+from meterlens.session import output_root
 from meterlens.sources.readers import parse_billing
 
 T0 = dt.datetime(2024, 1, 1)
@@ -190,6 +192,28 @@ def test_isolation_forest_ranks_planted_outliers_first(spark):
     assert all(math.isclose(a[k], b[k]) for k in a)
 
 
+@pytest.mark.parametrize("n", [40, 1000, 20_000])
+def test_trees_draw_random_rows(spark, n):
+    # Half of the readings have equal features; the pool holds all rows of the smaller tables and an eighth of the largest.
+    df = spark.range(n).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("a"))
+    drawn = isolation.draw_tree_samples(df, ["a"], 20, min(64, n), n, 7).toPandas()
+    assert (drawn.groupby("tree").size() == min(64, n)).all() and drawn.tree.nunique() == 20
+    assert abs((drawn.a == 0).mean() - 0.5) < 0.06
+    assert (drawn[drawn.a > 0].groupby("tree").a.nunique() == drawn[drawn.a > 0].groupby("tree").size()).all()
+
+
+def test_model_splits_write_the_split_of_every_row(spark, data_root):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    meters = {r.num_serie_contador: (r.split, r.n_rows) for r in model_jobs.prepare_model_splits(spark, f"{data_root}/sf0.001").collect()}
+    out = f"{output_root(spark)}/model_splits"
+    rows = spark.read.parquet(f"{out}/assignments.parquet")
+    assert rows.columns == ["polissa_id", "num_serie_contador", "datetime", "data_inici", "data_fi", "split"]
+    assert {r.num_serie_contador: (r.split, r["count"]) for r in rows.groupBy("num_serie_contador", "split").count().collect()} == meters
+    summary = {r.split: r.n_rows for r in spark.read.parquet(f"{out}/split_summary.parquet").collect()}
+    assert summary == {s: sum(n for t, n in meters.values() if t == s) for s in ("train", "valid", "test")}
+    assert spark.read.parquet(f"{out}/train_stats.parquet").count() == len(features.CANDIDATE_FEATURES)
+
+
 def test_preprocessor_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(1.0, None), (2.0, 4.0), (3.0, 4.0), (10.0, 6.0)], "a double, b double")
     params = preprocessing.fit_preprocessor(df, ["a", "b"])
