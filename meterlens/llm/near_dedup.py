@@ -10,7 +10,7 @@ them to connect the group are verified: every member first meets one pivot of
 each bucket it falls into. A member that is then still apart from others in its
 bucket is compared with the whole main component there, most similar first,
 until one link is found; blocks of both meet within tasks, so these pairs never
-become rows. The few that remain are compared with each other.
+become rows. Those that remain are compared with each other, in blocks too.
 """
 
 from __future__ import annotations
@@ -158,6 +158,28 @@ def _verifier(percent: int):
     return verify
 
 
+def _pairer(least: np.ndarray, percent: int):
+    """Likely pairs of nodes of different components in each block of a bucket."""
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch.column("nodes").flatten()
+            node, own, size, part = (nodes.field(c).to_numpy() for c in ("node", "own", "size", "part"))
+            entries, left, right = _signatures(nodes.field("entries")), [node[:0]], [node[:0]]
+            ends = np.cumsum(pc.list_value_length(batch.column("nodes")).to_numpy())
+            for begin, end in zip([0, *ends[:-1]], ends):
+                one_part = (part[begin:end] == part[begin]).all()
+                for k in range(begin, end):
+                    fit = (node[begin:end] > node[k]) if one_part else (part[begin:end] > part[k])
+                    fit &= (own[begin:end] != own[k]) & (100 * np.minimum(size[begin:end], size[k]) >= percent * np.maximum(size[begin:end], size[k]))
+                    others = begin + np.flatnonzero(fit)
+                    if len(others):
+                        alive, _ = _likely(np.broadcast_to(entries[k], (len(others), len(_SEEDS))), entries[others], least)
+                        left.append(np.minimum(node[k], node[others[alive]]))
+                        right.append(np.maximum(node[k], node[others[alive]]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
+    return pair
+
+
 def _attacher(least: np.ndarray, percent: int):
     """Finds for each asking node of a block one member of a component that it is linked with."""
     def attach(block: pa.Table) -> pa.Table:
@@ -246,12 +268,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     more = work.save(blocks.groupBy("root", "row", "column").applyInArrow(_attacher(least, percent), "a long, b long"), "links-1")
     roots = connected_components(joined(more), work, "roots-1")
 
-    # What is still outside, with each other.
-    rest = work.save(outside(roots).join(entries.select("node", "size"), "node").select("bucket", "node", "own", "size"), "rest")
-    left, right = (rest.select("bucket", F.col("node").alias(c), F.col("own").alias(f"o{c}"), F.col("size").alias(f"n{c}")) for c in "ab")
-    near_size = f"100 * least(na, nb) >= {percent} * greatest(na, nb)"  # sets of other sizes cannot be similar enough
-    pairs = left.join(right, "bucket").filter(f"a < b and oa <> ob and {near_size}").select("a", "b")
-    more = work.save(linked(likely(pairs)), "links-2")
+    # What is still outside, with each other. A large bucket is cut into parts, and each two parts meet in a block.
+    rest = work.save(outside(roots).select("bucket", "node", "own").join(entries.select("node", "size", "entries"), "node"), "rest")
+    parts = rest.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket", F.expr(f"n div {MEMBERS_AT_ONCE} + 1").alias("parts"))
+    placed = rest.join(parts, "bucket").withColumn("part", F.expr("pmod(node, parts)")).withColumn("other", every("parts"))
+    blocks = placed.groupBy("bucket", F.least("part", "other"), F.greatest("part", "other")).agg(
+        F.collect_list(F.struct("node", "own", "size", "part", "entries")).alias("nodes"))
+    pairs = blocks.select("nodes").mapInArrow(_pairer(least, percent), "a long, b long").distinct()
+    more = work.save(linked(pairs), "links-2")
     if not more.isEmpty():
         roots = connected_components(joined(more), work, "roots-2")
 

@@ -37,8 +37,9 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "en", f"s{i % 3}" if i % 7 else None, "x", None) for i, t in enumerate(texts)], SCHEMA)
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicate_groups_match_all_pairs(docs, texts, size):
+@pytest.mark.parametrize("size, at_once", [(2, 1024), (5, 2)])
+def test_near_duplicate_groups_match_all_pairs(monkeypatch, docs, texts, size, at_once):
+    monkeypatch.setattr(near_dedup, "MEMBERS_AT_ONCE", at_once)
     sets = []
     for text in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
