@@ -10,7 +10,8 @@ them to connect the group are verified: every member first meets one pivot of
 each bucket it falls into. A member that is then still apart from others in its
 bucket is compared with the whole main component there, most similar first,
 until one link is found; blocks of both meet within tasks, so these pairs never
-become rows. Those that remain are compared with each other, in blocks too.
+become rows. Those that remain are compared with each other, in blocks too. Both
+steps are repeated with the grown components until neither finds a link.
 """
 
 from __future__ import annotations
@@ -251,33 +252,48 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("b").alias("node"), F.col("a").alias("other")))).alias("e"), sure.alias("sure"))
     top = ends.groupBy("e.node").agg(F.min(F.struct(-F.col("sure"), F.col("e.other").alias("other"))).alias("top"))
     roots = connected_components(work.save(linked(top.select(F.least("node", "top.other").alias("a"), F.greatest("node", "top.other").alias("b")).distinct()), "links-0"), work, "roots-0")
-    joined = lambda more: roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more)
-
-    # Then nodes outside the main component of a bucket with that component.
-    asking = work.save(outside(roots).select("node", F.col("main").alias("root")).distinct(), "asking")
-    known = entries.select("node", "entries").join(sets, "node").join(roots.withColumnRenamed("root", "own"), "node", "left").withColumn(
-        "own", F.coalesce("own", "node"))
-    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    asked = asking.groupBy("root").agg(F.count("*").alias("n")).join(sizes, "root", "left").select(
-        "root", F.expr(f"n div {ASKING_AT_ONCE} + 1").alias("rows"), F.expr(f"coalesce(size, 1) div {MEMBERS_AT_ONCE} + 1").alias("columns"))
     every = lambda n: F.explode(F.expr(f"sequence(0, {n} - 1)"))
-    of = ["root", "node", "entries", "shingles"]
-    blocks = asking.join(asked, "root").join(known, "node").select(*of, F.expr("pmod(node, rows)").alias("row"), every("columns").alias("column"), F.lit(True).alias("asks"))
-    blocks = blocks.union(known.join(asked, F.col("own") == F.col("root")).select(
-        *of, every("rows").alias("row"), F.expr("pmod(node, columns)").alias("column"), F.lit(False).alias("asks")))
-    more = work.save(blocks.groupBy("root", "row", "column").applyInArrow(_attacher(least, percent), "a long, b long"), "links-1")
-    roots = connected_components(joined(more), work, "roots-1")
-
-    # What is still outside, with each other. A large bucket is cut into parts, and each two parts meet in a block.
-    rest = work.save(outside(roots).select("bucket", "node", "own").join(entries.select("node", "size", "entries"), "node"), "rest")
-    parts = rest.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket", F.expr(f"n div {MEMBERS_AT_ONCE} + 1").alias("parts"))
-    placed = rest.join(parts, "bucket").withColumn("part", F.expr("pmod(node, parts)")).withColumn("other", every("parts"))
-    blocks = placed.groupBy("bucket", F.least("part", "other"), F.greatest("part", "other")).agg(
-        F.collect_list(F.struct("node", "own", "size", "part", "entries")).alias("nodes"))
-    pairs = blocks.select("nodes").mapInArrow(_pairer(least, percent), "a long, b long").distinct()
-    more = work.save(linked(pairs), "links-2")
-    if not more.isEmpty():
-        roots = connected_components(joined(more), work, "roots-2")
+
+    def with_main(roots: DataFrame, before: DataFrame | None, step: int) -> tuple[DataFrame, DataFrame]:
+        """Links of nodes outside the main component of a bucket with that component; those that met it at its present size do not ask again."""
+        sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
+        apart = work.save(outside(roots).select("node", F.col("main").alias("root")).distinct().join(sizes, "root", "left").select(
+            "node", "root", F.coalesce("size", F.lit(1)).alias("size")), f"asking-{step}")
+        asking = apart.join(before, ["node", "root", "size"], "left_anti") if before else apart
+        asked = asking.groupBy("root", "size").agg(F.count("*").alias("n")).select(
+            "root", F.expr(f"n div {ASKING_AT_ONCE} + 1").alias("rows"), F.expr(f"size div {MEMBERS_AT_ONCE} + 1").alias("columns"))
+        known = entries.select("node", "entries").join(sets, "node").join(roots.withColumnRenamed("root", "own"), "node", "left").withColumn(
+            "own", F.coalesce("own", "node"))
+        of = ["root", "node", "entries", "shingles"]
+        blocks = asking.join(asked, "root").join(known, "node").select(*of, F.expr("pmod(node, rows)").alias("row"), every("columns").alias("column"), F.lit(True).alias("asks"))
+        blocks = blocks.union(known.join(asked, F.col("own") == F.col("root")).select(
+            *of, every("rows").alias("row"), F.expr("pmod(node, columns)").alias("column"), F.lit(False).alias("asks")))
+        return blocks.groupBy("root", "row", "column").applyInArrow(_attacher(least, percent), "a long, b long"), apart
+
+    def with_each_other(roots: DataFrame, before: DataFrame | None, step: int) -> tuple[DataFrame, DataFrame]:
+        """Links between nodes outside the main component of a bucket, unless all of them were there before.
+
+        A large bucket is cut into parts, and each two parts meet in a block.
+        """
+        rest = work.save(outside(roots).select("bucket", "node", "own"), f"rest-{step}")
+        parts = rest.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket", F.expr(f"n div {MEMBERS_AT_ONCE} + 1").alias("parts"))
+        if before:
+            parts = parts.join(rest.join(before, ["bucket", "node"], "left_anti"), "bucket", "left_semi")
+        placed = rest.join(parts, "bucket").join(entries.select("node", "size", "entries"), "node").withColumn(
+            "part", F.expr("pmod(node, parts)")).withColumn("other", every("parts"))
+        blocks = placed.groupBy("bucket", F.least("part", "other"), F.greatest("part", "other")).agg(
+            F.collect_list(F.struct("node", "own", "size", "part", "entries")).alias("nodes"))
+        return linked(blocks.select("nodes").mapInArrow(_pairer(least, percent), "a long, b long").distinct()), rest
+
+    # A node that joins a component may be the only link of others to it, so both steps take turns until neither finds a link.
+    before, step, idle = [None, None], 0, 0
+    while idle < 2:
+        more, before[step % 2] = (with_main, with_each_other)[step % 2](roots, before[step % 2], step)
+        step += 1
+        more = work.save(more, f"links-{step}")
+        idle = idle + 1 if more.isEmpty() else 0
+        if not idle:
+            roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more), work, f"roots-{step}")
 
     grouped = sketches.select("id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.filter("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))

@@ -53,6 +53,21 @@ def test_near_duplicate_groups_match_all_pairs(monkeypatch, docs, texts, size, a
     assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in rows) == [(i, len(s), root[i], root[i] == i) for i, s in enumerate(sets)]
 
 
+def test_copies_of_copies_stay_one_group(spark):
+    """Each text is like the one it was copied from and like few others, so every link counts."""
+    rng, new, rows = random.Random(6), itertools.count(), []
+    for group in range(12):
+        copies = [[f"w{next(new)}" for _ in range(100)]]
+        while len(copies) < 400:
+            copy = list(rng.choice(copies))
+            for place in rng.sample(range(100), 4):
+                copy[place] = f"w{next(new)}"
+            copies.append(copy)
+        rows += [(1000 * group + i, " ".join(c)) for i, c in enumerate(copies)]
+    found = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+    assert sorted(r.doc_id for r in found.filter("kept").collect()) == [1000 * group for group in range(12)]
+
+
 def test_chain_marginals_match_enumeration(monkeypatch):
     monkeypatch.setattr(chain_crf, "BLOCK", 3)
     rng = np.random.default_rng(0)
