@@ -17,27 +17,34 @@ from meterlens.llm.toxicity import fit_toxicity, score_toxicity
 from meterlens.llm.training_order import write_training_order
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a key of their id and text, as ids may be missing or repeated; rows that share both share every decision."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among the rejected ones; those without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose key is not among the rejected ones."""
+    return _keyed(docs).join(rejected.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a toxicity score of one half or more, learned from all labelled documents."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, score_toxicity(docs, model).filter("score >= 0.5"))
+    return _without(docs, score_toxicity(_keyed(docs), model, "row_key").filter("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each id that is repeated."""
-    kept = _without(docs, near_duplicate_groups(docs).filter("not kept"))
-    repeated = docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null")
-    return _without(kept, repeated).union(kept.join(repeated.select("doc_id"), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    """Keep the document with the smallest id of each group of near duplicates, and one row of those that repeat id and text."""
+    named = _keyed(docs).select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("row"), "text")
+    kept = _without(docs, near_duplicate_groups(named, "row").filter("not kept").select("row.row_key"))
+    repeated = _keyed(docs).groupBy("row_key").count().filter("count > 1")
+    return _without(kept, repeated).union(
+        _keyed(kept).join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    return _without(docs, find_leaks(_keyed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row_key"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

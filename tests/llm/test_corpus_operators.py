@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from meterlens.llm import chain_crf, decontamination, html_extraction, importance_sampling, language_id, line_dedup, near_dedup, quality_rules
 from meterlens.llm import source_mixing, toxicity, training_order
 
@@ -184,3 +185,12 @@ def test_main_text_of_composed_pages():
         the moon of the star.<p>And <b>bold</b> text of the sun.</article><script>var a="<p>no</p>"</script><footer>the end</footer>"""
     assert model.main_text([html_extraction.text_blocks(page), html_extraction.text_blocks(None)]) == [
         "Title & more The sun and the moon of the star. And bold text of the sun.", ""]
+
+
+def test_stages_tell_rows_apart_without_unique_ids(spark, tmp_path):
+    leak, other = "which colour has the evening sky over the harbour town", "a quite different text about growing beans in dry soil"
+    spark.createDataFrame([(1, leak)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, leak), (1, other), (None, leak), (None, other), (1, other), (2, leak)], "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(left, key=str) == sorted([(1, other), (None, other), (1, other)], key=str)
+    assert sorted(map(tuple, corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect())) == [(1, other), (1, leak)]
