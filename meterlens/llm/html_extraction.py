@@ -30,7 +30,7 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-z][^>]*+>""", re.S | re.I)
+    rf"""<!--.*?(?:-->|\Z)|<svg\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-z][^>]*+>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 NAME_PARTS = re.compile(r"[a-z]+")
 

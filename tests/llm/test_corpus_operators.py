@@ -187,6 +187,11 @@ def test_main_text_of_composed_pages():
         "Title & more The sun and the moon of the star. And bold text of the sun.", ""]
 
 
+def test_text_after_a_self_closed_drawing_stays():
+    page = """<p>a</p><svg class="i"/><p>b</p><svg title='/>'><text>no</text></svg><p>c</p>"""
+    assert [text for text, _, _ in html_extraction.text_blocks(page)] == ["a", "b", "c"]
+
+
 def test_stages_tell_rows_apart_without_unique_ids(spark, tmp_path):
     leak, other = "which colour has the evening sky over the harbour town", "a quite different text about growing beans in dry soil"
     spark.createDataFrame([(1, leak)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
