@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlens.llm.html_extraction import INLINE
+
 BOILERPLATE_RATIO, LEAST_PAGES = 0.1, 3
 BLANKS = " \t\r\n\f\x0b"
 
@@ -15,9 +17,11 @@ def host_of(url: str) -> F.Column:
 
 
 def html_lines(html: str) -> F.Column:
-    """The text between tags as lines, without comments, scripts and styles."""
-    visible = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", "\n")
-    return F.regexp_replace(visible, r"<[^<>]*>", "\n")
+    """The visible text as lines, which end at block elements and br, and within pre at line breaks too."""
+    visible = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", "")
+    flowing = F.regexp_replace(visible, r"(?is)(<pre\b.*?</pre\s*>)|[\r\n]+", "$1 ")
+    blocks = F.regexp_replace(flowing, rf"(?i)</?(?:{'|'.join(sorted(INLINE))}|img|wbr)(?=[\s/>])[^<>]*>", "")
+    return F.regexp_replace(blocks, r"<[^<>]*>", "\n")
 
 
 def drop_site_boilerplate(pages: DataFrame, id_col: str, host_col: str, text_col: str, max_ratio: float = BOILERPLATE_RATIO,

@@ -187,6 +187,12 @@ def test_main_text_of_composed_pages():
         "Title & more The sun and the moon of the star. And bold text of the sun.", ""]
 
 
+def test_lines_end_at_blocks_only(spark):
+    page = 'see <a href="u">x</a>\nand <B>y</B><!-- no --> too<br>next<p>last<pre>one\ntwo</pre><script>no</script><article>end</article>'
+    text = spark.createDataFrame([(page,)], "html string").select(line_dedup.html_lines("html")).first()[0]
+    assert [x.strip() for x in text.split("\n") if x.strip()] == ["see x and y too", "next", "last", "one", "two", "end"]
+
+
 def test_text_after_a_self_closed_drawing_stays():
     page = """<p>a</p><svg class="i"/><p>b</p><svg title='/>'><text>no</text></svg><p>c</p>"""
     assert [text for text, _, _ in html_extraction.text_blocks(page)] == ["a", "b", "c"]
