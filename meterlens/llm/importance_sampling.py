@@ -20,7 +20,6 @@ from meterlens.llm.storage import WorkTables
 from meterlens.llm.text_arrays import Words, hash_words, join_hashes, slices, split_words, text_bytes
 
 BUCKETS = 10_000
-TARGET_ROWS = 20_000
 
 
 def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,17 +44,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(raw), pa.array(target)], ["bucket", "raw", "target"])
 
 
-def log_ratios(docs: DataFrame, targets: DataFrame, id_col: str, text_col: str, target_rows: int = TARGET_ROWS) -> np.ndarray:
+def log_ratios(docs: DataFrame, targets: DataFrame, id_col: str, text_col: str) -> np.ndarray:
     """Log of how much likelier each bucket is in target text than in the raw corpus.
 
-    The raw model counts all documents, the target model about ``target_rows``
-    of the ids in ``targets``, drawn by hash. All zero without target text.
+    The raw model counts all documents, the target model all whose ids are in
+    ``targets``. All zero without target text.
     """
-    ids = targets.select(F.col(id_col).alias("target_id")).filter("target_id is not null").distinct()
-    share = min(1.0, target_rows / max(1, ids.count()))
-    drawn = ids.filter(F.pmod(F.xxhash64("target_id"), F.lit(1 << 20)) < share * (1 << 20)).withColumn("wanted", F.lit(True))
+    ids = targets.select(F.col(id_col).alias("target_id")).filter("target_id is not null").distinct().withColumn("wanted", F.lit(True))
     marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        F.broadcast(drawn), F.col("id") == F.col("target_id"), "left").select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
+        ids, F.col("id") == F.col("target_id"), "left").select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
     counts = np.zeros((2, BUCKETS))
     for bucket, *found in marked.mapInArrow(_count, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect():
         counts[:, bucket] = found

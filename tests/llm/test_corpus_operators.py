@@ -198,6 +198,11 @@ def test_text_after_a_self_closed_drawing_stays():
     assert [text for text, _, _ in html_extraction.text_blocks(page)] == ["a", "b", "c"]
 
 
+def test_all_target_text_counts(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "concat('w', id) AS text")
+    assert not importance_sampling.log_ratios(docs, docs, "doc_id", "text").any()
+
+
 def test_stages_tell_rows_apart_without_unique_ids(spark, tmp_path):
     leak, other = "which colour has the evening sky over the harbour town", "a quite different text about growing beans in dry soil"
     spark.createDataFrame([(1, leak)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
