@@ -214,8 +214,9 @@ def _rank_part(source: DataFrame, asked: DataFrame, k: int) -> DataFrame:
         for number, found in enumerate(best):
             n = len(found.scores)
             if n:
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(n, number)), names.take(pa.array(np.full(n, number))), pa.array(found.ids, mask=found.unnamed),
-                                                  pa.array(found.scores)], ["query", "item", "id", "score"])
+                same = pa.array(np.full(n, number))
+                yield pa.RecordBatch.from_arrays([same, names.take(same), pa.array(found.ids, mask=found.unnamed), pa.array(found.scores)],
+                                                 ["query", "item", "id", "score"])
 
     strata = profiles.filter(F.size("terms") > 0).select("id", F.expr(f"50 + (50 * n * {n_texts}L) div {max(1, n_terms)}L").alias("m"), "terms", "counts")
     # Ranges of m and id keep a stratum together where they can, and cut a large one evenly.

@@ -171,7 +171,8 @@ def _words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.LargeStringArray.from_buffers(len(words.start), pa.py_buffer(offsets), pa.py_buffer(data)), words.first
 
 
-def collapse_runs(docs: DataFrame, text_col: str = "text", runs_col: str = "runs", least_words: int = LEAST_WORDS, repeats: int = LEAST_REPEATS) -> DataFrame:
+def collapse_runs(docs: DataFrame, text_col: str = "text", runs_col: str = "runs", least_words: int = LEAST_WORDS,
+                  repeats: int = LEAST_REPEATS) -> DataFrame:
     """The table with the runs of each whole text in ``runs_col``, and texts that hold each run's period only once.
 
     Words are runs of characters other than ASCII white space, compared exactly and
@@ -195,7 +196,8 @@ def collapse_runs(docs: DataFrame, text_col: str = "text", runs_col: str = "runs
             np.add.at(change, begin + runs[:, 2], -1)
             stays = np.cumsum(change[:-1]) == 0
             left = np.concatenate(([0], np.cumsum(stays)))[first]
-            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(left, pa.int32()), words.filter(pa.array(stays))), pa.scalar(" ", pa.large_string())).cast(pa.string())
+            remaining = pa.ListArray.from_arrays(pa.array(left, pa.int32()), words.filter(pa.array(stays)))
+            texts = pc.binary_join(remaining, pa.scalar(" ", pa.large_string())).cast(pa.string())
             listed = pa.ListArray.from_arrays(pa.array(np.searchsorted(runs[:, 0], np.arange(len(first))), pa.int32()),
                                               pa.StructArray.from_arrays([pa.array(runs[:, k]) for k in (1, 2, 3)], ["start", "length", "period"]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts, listed], [*batch.schema.names, "runs"])

@@ -47,7 +47,8 @@ def rows() -> tuple[list[tuple], list[tuple]]:
     texts = [text(rng.choice([1, 5, 5, 40, 40, 300])) for _ in range(400)] + [text(20000)]
     texts += [None, "", " .,;", "A_b-C", "É é", "ß東京 x"] + texts[:3] * 20  # copies tie
     docs = [(i, t) for i, t in enumerate(texts)] + [(None, texts[0]), (7, texts[0]), (7, texts[1])]
-    queries = [(f"q{i}", text(rng.randint(1, 30))) for i in range(25)] + [("none", None), ("blank", ""), ("unknown", "zzzz"), ("case", "É a B c"), (None, "a b c")]
+    queries = [(f"q{i}", text(rng.randint(1, 30))) for i in range(25)]
+    queries += [("none", None), ("blank", ""), ("unknown", "zzzz"), ("case", "É a B c"), (None, "a b c")]
     return docs, queries
 
 

@@ -51,7 +51,8 @@ def test_runs_equal_a_search_of_every_stretch(monkeypatch, texts, least, repeats
 
 
 def test_table_of_digests(spark, texts):
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, "b " * 40, "y"), (3, "one", "x")], "doc_id long, text string, runs string")
+    rows = [(i, t, "x") for i, t in enumerate(texts)] + [(None, "b " * 40, "y"), (3, "one", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, runs string")
     rows = periodic_runs.run_digests(docs).collect()
     assert len(rows) == len(texts) + 2
     expected = []
@@ -61,6 +62,7 @@ def test_table_of_digests(spark, texts):
         gone = {at for start, length, period in runs for at in range(start + period, start + length)}
         best = max(runs, key=lambda r: (r[1] / r[2], -r[0], -r[2]), default=None)
         digests = ["".join(f"{s},{n},{p}\n" for s, n, p in runs), " ".join(w for at, w in enumerate(words) if at not in gone)]
-        expected.append((i, len(runs), *(best or (None,) * 3), 1000 * best[1] // best[2] if best else None, *(hashlib.sha256(d.encode()).hexdigest() for d in digests)))
+        expected.append((i, len(runs), *(best or (None,) * 3), 1000 * best[1] // best[2] if best else None,
+                         *(hashlib.sha256(d.encode()).hexdigest() for d in digests)))
     assert sorted(map(tuple, rows), key=str) == sorted(expected, key=str)
     assert periodic_runs.run_digests(docs.limit(0)).count() == 0
