@@ -7,8 +7,11 @@ Frames count rows, not hours: a gap in time does not shorten them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterlens.functions.columns import any_code_label, hours_between, known_code_label
 
@@ -26,6 +29,11 @@ def series_window(key: str = "num_serie_contador") -> Window:
     return Window.partitionBy(key).orderBy(*series_order())
 
 
+def schema_features(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Names of all numeric and boolean columns but those excluded, in the table's order."""
+    return [f.name for f in df.schema if isinstance(f.dataType, (T.NumericType, T.BooleanType)) and f.name not in exclude]
+
+
 # The candidate feature list, in its canonical order.
 CANDIDATE_FEATURES = (
     ["consumption", "flag_negative_consumption", "flag_zero_consumption",
