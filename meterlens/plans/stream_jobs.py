@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlens.plans import base
+from meterlens.plans import base, series_jobs
 from meterlens.session import new_run_id, output_root
 from meterlens.sources.readers import table_path
 from meterlens.streaming import telemetry
@@ -32,8 +32,8 @@ STREAM_INGEST_TELEMETRY_SQL = "WITH " + base.READINGS_SQL + "\nSELECT DISTINCT *
 def stream_meter_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming daily consumption per meter, copies counted once, late rows kept."""
     run = _run_dir(spark, "daily")
-    telemetry.daily_totals(spark, table_path(data_dir, "telemetry_readings"), f"{run}/updates", f"{run}/checkpoint")
-    return telemetry.current_daily_totals(spark, f"{run}/updates")
+    telemetry.daily_totals(spark, table_path(data_dir, "telemetry_readings"), f"{run}/tables", f"{run}/checkpoint")
+    return telemetry.current_daily_totals(spark, f"{run}/tables")
 
 
 STREAM_METER_DAILY_TOTALS_SQL = "WITH " + base.READINGS_SQL + """,
@@ -57,3 +57,14 @@ T AS (SELECT num_serie_contador, datetime, coalesce(consumption = 0, false) AS z
                data_inici, data_fi, polissa_id ROWS UNBOUNDED PRECEDING) AS grp FROM C)
 SELECT num_serie_contador, min(datetime) AS run_start, max(datetime) AS run_end, count(*) AS n_readings
 FROM T WHERE z GROUP BY num_serie_contador, grp HAVING count(*) >= 72"""
+
+
+def stream_billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed against metered volume per meter and billing period, revised as telemetry streams in."""
+    run = _run_dir(spark, "reconciliation")
+    telemetry.billing_reconciliation(spark, table_path(data_dir, "telemetry_readings"), base.billing(spark, data_dir), f"{run}/tables",
+                                     f"{run}/checkpoint")
+    return telemetry.current_reconciliation(spark, f"{run}/tables")
+
+
+STREAM_BILLING_RECONCILIATION_SQL = series_jobs.BILLING_TELEMETRY_RECONCILIATION_SQL

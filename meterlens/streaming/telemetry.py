@@ -1,28 +1,26 @@
 """Structured Streaming over the telemetry export.
 
-Three jobs share one pattern: the export is read as a file stream under its
-declared schema and canonicalized; each micro-batch is handled by
-``foreachBatch`` and written to tables partitioned by ``batch_id``.
-
-* Exact copies are removed across the whole stream, however late the copy
-  arrives: a batch first combines its own copies (map-side), then anti-joins
-  the rows already stored by earlier batches (NULL matching NULL).
-* Writes overwrite only the batch's own ``batch_id`` partition, and the
-  anti-join only looks at earlier batches, so a batch replayed after a stop
-  (Spark replays the same files for the same batch id) rewrites the same
-  rows: nothing is lost or doubled.
+All jobs share one pattern: the export is read as a file stream under its
+declared schema and canonicalized, and ``foreachBatch`` adds each batch's new readings to
+a ``ReadingStore``, however late they or their copies come. What a job reports is then worked
+out again for the parts of the store that the batch touched, and replaces what was written for them.
+
+* A batch that is handled again after a stop finds what it stored before, so
+  nothing is lost or doubled, and results don't depend on how rows are batched.
+* Work grows with the parts that a batch touches, not with the whole history.
 * Progress lives in the checkpoint folder, which must be on shared storage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from meterlens.operators.series import zero_streaks
+from meterlens.operators.series import reconcile_billing, zero_streaks
 from meterlens.sources.readers import readings_from_raw
 from meterlens.sources.schema import READING_COLUMNS, TELEMETRY_SCHEMA
+from meterlens.sources.writers import write_parquet
+from meterlens.streaming.store import SHARDS, ReadingStore, meter_shard, overwrite_parts, part_of, path_exists
 
 
 def telemetry_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,30 +44,6 @@ def _folder_and_filter(spark: SparkSession, source: str) -> tuple[str, str | Non
     return source, None
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-
-def new_distinct_rows(batch: DataFrame, table_path: str, batch_id: int) -> DataFrame:
-    """Rows of this batch not stored by any earlier batch, each once."""
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates(READING_COLUMNS)
-    stored = _stored(spark, table_path)
-    if stored is None:
-        return fresh
-    earlier = stored.filter(F.col("batch_id") < batch_id).select(*READING_COLUMNS)
-    cond = [fresh[c].eqNullSafe(earlier[c]) for c in READING_COLUMNS]
-    return fresh.join(earlier, cond, "left_anti")
-
-
 def _run(query_builder, checkpoint: str, available_now: bool):
     q = query_builder.option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="30 seconds")
@@ -79,70 +53,106 @@ def _run(query_builder, checkpoint: str, available_now: bool):
     return handle
 
 
-def ingest_distinct(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                    available_now: bool = True, max_files_per_trigger: int | None = None):
+def ingest_distinct(spark: SparkSession, source: str, table_path: str, checkpoint: str, available_now: bool = True,
+                    max_files_per_trigger: int | None = None, shards: int = SHARDS):
     """Append each distinct reading of the stream exactly once to ``table_path``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(new_distinct_rows(batch, table_path, batch_id), table_path, batch_id)
+    store = ReadingStore(spark, table_path, shards)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        store.add(batch)
 
     stream = telemetry_stream(spark, source, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def read_distinct(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*READING_COLUMNS)
+    return ReadingStore(spark, table_path).read()
+
 
+def daily_totals(spark: SparkSession, source: str, out_dir: str, checkpoint: str, available_now: bool = True,
+                 max_files_per_trigger: int | None = None, shards: int = SHARDS):
+    """Per meter and calendar day: distinct readings and total consumption, one row each in ``out_dir``/totals."""
+    store = ReadingStore(spark, f"{out_dir}/readings", shards)
 
-def daily_totals(spark: SparkSession, source: str, updates_path: str, checkpoint: str,
-                 available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Per meter and calendar day: distinct readings and total consumption.
+    def handle(batch: DataFrame, _: int) -> None:
+        days = store.read(store.add(batch)).groupBy("num_serie_contador", F.to_date("datetime").alias("day"))
+        totals = days.agg(F.count(F.lit(1)).alias("n_readings"), F.sum("consumption").alias("total"))
+        overwrite_parts(totals.withColumn("part", part_of(shards, "day")), f"{out_dir}/totals")
 
-    Stateful streaming: exact copies are dropped against the state store,
-    then per-(meter, day) sums and counts are kept in state with no
-    watermark, so no row is dropped for lateness. Each batch's changed keys
-    are written under its ``batch_id``; the current table keeps the latest
-    version of each key.
+    stream = telemetry_stream(spark, source, max_files_per_trigger)
+    return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
+
+
+def current_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    if not path_exists(spark, f"{out_dir}/totals"):
+        return spark.createDataFrame([], "num_serie_contador string, day date, n_readings long, total double")
+    return spark.read.parquet(f"{out_dir}/totals").drop("part")
+
+
+def billing_reconciliation(spark: SparkSession, source: str, billing: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                           max_files_per_trigger: int | None = None, shards: int = SHARDS):
+    """Billed volume of each meter and billing period against what telemetry has metered so far.
+
+    ``out_dir``/comparisons holds one row for each meter and period of ``billing`` with both bounds, from the start on.
+    A batch revises the periods that share a month and a meter shard with its readings. If the billed
+    periods have changed since the last start, all comparisons are made anew before the stream goes on.
     """
+    store = ReadingStore(spark, f"{out_dir}/readings", shards)
+    known, comparisons = f"{out_dir}/periods", f"{out_dir}/comparisons"
+
+    def compare(periods: DataFrame, readings: DataFrame) -> DataFrame:
+        found = reconcile_billing(periods.withColumnRenamed("billed", "consumption"), readings)
+        return found.withColumn("part", part_of(shards, "data_inici"))
+
+    billed = (billing.filter(F.col("data_inici").isNotNull() & F.col("data_fi").isNotNull())
+              .groupBy("num_serie_contador", "data_inici", "data_fi").agg(F.max("consumption").alias("billed"))
+              .withColumn("part", part_of(shards, "data_inici")))
+    before = spark.read.parquet(known).select(billed.columns) if path_exists(spark, f"{known}/_SUCCESS") else None
+    if before is None or not billed.exceptAll(before).isEmpty() or not before.exceptAll(billed).isEmpty():
+        write_parquet(compare(billed, store.read()), comparisons, ["part"])
+        write_parquet(billed, known, ["part"])
+    periods = spark.read.parquet(known)
+    months = F.sequence(F.trunc("data_inici", "month"), F.trunc("data_fi", "month"), F.expr("INTERVAL 1 MONTH"))
+    # Bounded by the number of shards and months: which parts of the readings the periods of a part need.
+    needs = periods.filter("data_inici < data_fi").select("part", F.explode(months).alias("month"), meter_shard(shards).alias("shard")).select(
+        "part", F.concat("shard", F.lit("-"), F.date_format("month", "yyyy-MM")).alias("needed")).distinct().collect()
+
+    def handle(batch: DataFrame, _: int) -> None:
+        touched = set(store.add(batch))
+        revised = {n.part for n in needs if n.needed in touched}
+        if revised:
+            readings = store.read(sorted({n.needed for n in needs if n.part in revised}))
+            overwrite_parts(compare(periods.filter(F.col("part").isin(sorted(revised))).drop("part"), readings), comparisons)
+
     stream = telemetry_stream(spark, source, max_files_per_trigger)
-    agg = (stream.dropDuplicates(READING_COLUMNS)
-           .groupBy("num_serie_contador", F.to_date("datetime").alias("day"))
-           .agg(F.count(F.lit(1)).alias("n_readings"), F.sum("consumption").alias("total")))
+    return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, updates_path, batch_id)
 
-    return _run(agg.writeStream.outputMode("update").foreachBatch(handle), checkpoint, available_now)
+def current_reconciliation(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/comparisons").drop("part")
 
 
-def current_daily_totals(spark: SparkSession, updates_path: str) -> DataFrame:
-    """The latest version of each (meter, day) total."""
-    ups = spark.read.parquet(updates_path)
-    w = Window.partitionBy("num_serie_contador", "day").orderBy(F.col("batch_id").desc())
-    return (ups.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-            .select("num_serie_contador", "day", "n_readings", "total"))
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def zero_streak_alerts(spark: SparkSession, source: str, out_dir: str, checkpoint: str, min_length: int = 72,
-                       available_now: bool = True, max_files_per_trigger: int | None = None):
+def zero_streak_alerts(spark: SparkSession, source: str, out_dir: str, checkpoint: str, min_length: int = 72, available_now: bool = True,
+                       max_files_per_trigger: int | None = None, shards: int = SHARDS):
     """Zero-consumption runs of at least ``min_length`` readings, revised as late rows arrive.
 
-    Each batch stores its new distinct rows, then recomputes the runs of
-    only the meters it touched from their full stored history, and writes
-    those runs plus the list of touched meters under its ``batch_id``. A
-    meter's current alerts are the runs of the latest batch that touched it.
+    A run may go back any number of months, so each batch works out the runs of
+    the meters in it from their whole history, and writes them with the
+    list of these meters under its ``batch_id``. A meter's current alerts are the
+    runs of the latest batch that held it.
     """
-    readings_path = f"{out_dir}/readings"
-    runs_path = f"{out_dir}/runs"
-    touched_path = f"{out_dir}/touched"
+    store = ReadingStore(spark, f"{out_dir}/readings", shards)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = new_distinct_rows(batch, readings_path, batch_id)
-        _write_batch(new, readings_path, batch_id)
-        stored = spark.read.parquet(readings_path).filter(F.col("batch_id") <= batch_id)
-        touched = stored.filter(F.col("batch_id") == batch_id).select("num_serie_contador").distinct()
-        history = stored.join(touched, "num_serie_contador", "left_semi").select(*READING_COLUMNS)
-        _write_batch(zero_streaks(history, min_length), runs_path, batch_id)
-        _write_batch(touched, touched_path, batch_id)
+        parts, touched = store.add(batch), batch.select("num_serie_contador").distinct()
+        history = store.read_shards(parts).join(touched, "num_serie_contador", "left_semi").select(*READING_COLUMNS)
+        _write_batch(zero_streaks(history, min_length), f"{out_dir}/runs", batch_id)
+        _write_batch(touched, f"{out_dir}/touched", batch_id)
 
     stream = telemetry_stream(spark, source, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
@@ -151,9 +161,6 @@ def zero_streak_alerts(spark: SparkSession, source: str, out_dir: str, checkpoin
 def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     touched = spark.read.parquet(f"{out_dir}/touched")
     latest = touched.groupBy("num_serie_contador").agg(F.max("batch_id").alias("batch_id"))
-    runs = _stored(spark, f"{out_dir}/runs")
-    if runs is None:
-        return spark.createDataFrame([], "num_serie_contador string, run_start timestamp_ntz, "
-                                         "run_end timestamp_ntz, n_readings bigint")
-    return runs.join(latest, ["num_serie_contador", "batch_id"], "inner").select(
-        "num_serie_contador", "run_start", "run_end", "n_readings")
+    columns = "num_serie_contador string, run_start timestamp_ntz, run_end timestamp_ntz, n_readings bigint"
+    runs = spark.read.schema(f"{columns}, batch_id long").parquet(f"{out_dir}/runs")
+    return runs.join(latest, ["num_serie_contador", "batch_id"]).select("num_serie_contador", "run_start", "run_end", "n_readings")
