@@ -13,6 +13,9 @@ from meterlens.sources.schema import (
     BILLING_COLUMNS, BILLING_SCHEMA, CODES_SCHEMA, RENAME_MAP, SAMPLE_SCHEMA, TELEMETRY_SCHEMA,
 )
 
+# How CSV deliveries are quoted: inner quotes are doubled, and quoted texts may hold line breaks.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+
 REQUIRED_READING_COLUMNS = ("datetime", "consumption")
 ID_COLUMNS = ("polissa_id", "num_serie_contador")
 
@@ -52,22 +55,37 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     ones may be absent. Columns that are not declared follow the declared ones
     with their own types.
     """
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    own = reader.load(path).schema
+    options = CSV_OPTIONS if fmt == "csv" else {}
+    own = spark.read.format(fmt).options(**options).load(path).schema
     by_key = {f.name.strip().upper(): f.name for f in own}
     filled = [f for f in schema.fields if f.name in optional and f.name.strip().upper() not in by_key]
     absent = [f.name for f in schema.fields if f not in filled and f.name.strip().upper() not in by_key]
     if absent:
         raise ValueError(f"{path} lacks declared columns: {', '.join(absent)}")
-    declared = [T.StructField(by_key[f.name.strip().upper()], f.dataType, True) for f in schema.fields if f not in filled]
-    names = {f.name for f in declared}
-    file_schema = T.StructType(declared + [f for f in own if f.name not in names])
-    df = spark.read.format(fmt).schema(file_schema)
-    if fmt == "csv":
-        df = df.option("header", True)
-    return df.load(path).withColumns({f.name: F.lit(None).cast(f.dataType) for f in filled})
+    types = {by_key[f.name.strip().upper()]: f.dataType for f in schema.fields if f not in filled}
+    file_schema = T.StructType([T.StructField(f.name, types.get(f.name, f.dataType)) for f in own])  # CSV columns go by position
+    df = spark.read.format(fmt).options(**options).schema(file_schema).load(path)
+    return df.select(*types, *[c for c in df.columns if c not in types]).withColumns({f.name: F.lit(None).cast(f.dataType) for f in filled})
+
+
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of a CSV delivery with a header under declared types; damaged records come with their text in ``damaged_record``.
+
+    Quoted texts keep their quotes, commas and line breaks. A record with too few or too many
+    fields, or with a value that its type can't hold, is damaged; ``damaged_record`` is NULL for all others.
+    An empty text is NULL. Files are read in parallel, each whole, since only its beginning
+    tells which line breaks are quoted. Write the table before asking for damaged records alone: Spark
+    finds them only while it parses all columns.
+    """
+    declared = {f.name: f.dataType for f in schema}
+    names = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    if absent := [name for name in declared if name not in names]:
+        raise ValueError(f"{path} lacks declared columns: {', '.join(absent)}")
+    fields = [T.StructField(name, declared.get(name, T.StringType())) for name in names]
+    rows = spark.read.options(**CSV_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord="damaged_record").schema(
+        T.StructType([*fields, T.StructField("damaged_record", T.StringType())])).csv(path)
+    texts = {f.name: F.when(F.col(f.name) != "", F.col(f.name)) for f in fields if f.dataType == T.StringType()}
+    return rows.withColumns(texts).select(*declared, *[n for n in names if n not in declared], "damaged_record")
 
 
 def read_telemetry_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -93,14 +111,15 @@ def read_sample_raw(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_billing_raw(spark: SparkSession, path: str) -> DataFrame:
-    """The billing-anomaly text extract: every column is text."""
-    return read_declared(spark, path, BILLING_SCHEMA)
+    """The billing-anomaly text extract, as Parquet or, if the path ends in .csv, as CSV with a header: every column is text."""
+    return read_declared(spark, path, BILLING_SCHEMA, "csv" if path.rstrip("/").endswith(".csv") else "parquet")
 
 
 def read_codes(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, CODES_SCHEMA)
 
 
+_LOCAL_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 _TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 _DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _INTEGER_TEXT = r"^-?[0-9]+$"
@@ -112,6 +131,13 @@ def parse_timestamp_text(c) -> F.Column:
     return F.when(t.rlike(_TS_TEXT), t.try_cast("timestamp_ntz"))
 
 
+def parse_local_date(c) -> F.Column:
+    """Trimmed 'DD/MM/YYYY' naming a real date, at midnight, else NULL."""
+    t = F.trim(F.col(c) if isinstance(c, str) else c)
+    iso = F.concat_ws("-", F.substring(t, 7, 4), F.substring(t, 4, 2), F.substring(t, 1, 2))
+    return F.when(t.rlike(_LOCAL_DATE), iso.try_cast("timestamp_ntz"))
+
+
 def parse_decimal_text(c) -> F.Column:
     """Trimmed text with a decimal point and optional minus sign, else NULL."""
     t = F.trim(F.col(c))
@@ -127,8 +153,8 @@ def parse_integer_text(c) -> F.Column:
 PARSED_BILLING_COLUMNS = ("data_inici", "data_fi", "date", "consumption", "codi_anomalia")
 
 
-def parse_billing(raw: DataFrame) -> DataFrame:
-    """Typed billing rows: renamed, dates and numbers parsed, ids untouched.
+def parse_billing(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Typed billing rows: renamed, dates and numbers parsed, ids and columns named in ``keep`` untouched.
 
     Adds one boolean ``_bad_<col>`` per parsed column marking non-NULL text
     that failed to parse; ``billing_parse_failures`` sums them and
@@ -153,7 +179,7 @@ def parse_billing(raw: DataFrame) -> DataFrame:
         F.col("_p_codi_anomalia").alias("codi_anomalia"),
         "US", "MUNICIPI", "MARCA_COMPTADOR", "OBSERVACIONS",
         F.year("_p_date").alias("year"),
-        *marks,
+        *keep, *marks,
     )
     return out
 
