@@ -69,6 +69,14 @@ def month_key(ts) -> Column:
     return F.date_format(col(ts), "yyyy-MM")
 
 
+def digamma(n) -> Column:
+    """The logarithmic derivative of the gamma function for n of 1 and more."""
+    n = col(n).cast("double")
+    far = n + 6  # where the series below is good to about 1e-10
+    series = F.log(far) - 1 / (2 * far) - 1 / (12 * far ** 2) + 1 / (120 * far ** 4) - 1 / (252 * far ** 6)
+    return series - sum((1 / (n + i) for i in range(1, 6)), 1 / n)
+
+
 def season_of_month(month) -> Column:
     """Meteorological season of a month number (northern hemisphere)."""
     m = col(month)

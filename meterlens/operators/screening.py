@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterlens.functions.columns import digamma
 from meterlens.functions.ordering import exact_quantiles, running_sums
+from meterlens.session import checkpoint
 
 
 def long_form(df: DataFrame, features: Sequence[str], label: str | None = "y_anom") -> DataFrame:
@@ -160,6 +162,59 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str = "y_a
         "feature", "mutual_info")
 
 
+def neighbour_information(df: DataFrame, features: Sequence[str], label: str = "y_anom", neighbours: int = 3, medians: dict | None = None,
+                          block: int = 100_000) -> DataFrame:
+    """Mutual information (nats, clipped at 0) between each median-imputed feature and the binary label, from nearest neighbours.
+
+    A row's radius is the distance to its ``neighbours``-th nearest row of the same class.
+    The estimate compares how many rows of its class, and how many of all, lie within it, ties included
+    (Ross 2014). A class with a single row is left out.
+
+    Equal values are combined first. The search for neighbours runs over blocks of
+    ``block`` neighbouring values that also hold the edges of the blocks beside them, and counts within
+    a radius are differences of running sums, so no task holds a whole feature.
+    """
+    medians = medians if medians is not None else feature_medians(df, features)
+    sizes = {r[label]: r["count"] for r in df.groupBy(label).count().collect() if r["count"] > 1 and r[label] is not None}
+    if not sizes:
+        return _meta(df.sparkSession, features).orderBy("position").select("feature", F.lit(None).cast("double").alias("mutual_info"))
+    total, k = sum(sizes.values()), neighbours
+    long = long_form(impute(df.filter(F.col(label).isin(*sizes)).select(*features, label), medians), features, label)
+    values = long.filter(F.col("value").isNotNull()).groupBy("feature", "y", "value").agg(F.count(F.lit(1)).alias("n"))
+    placed = running_sums(values.withColumn("at", F.lit(1)), "value", ["at"], by=["feature", "y"])
+    at = F.col("at_before")
+
+    def block_of(place):
+        return F.floor(place / block)
+
+    near = Window.partitionBy("feature", "y", "_block").orderBy("at_before")
+    row = F.struct("value", "n")
+    around = F.array(*[move(row, i).over(near) for i in range(1, k + 1) for move in (F.lag, F.lead)])
+    searched = (placed.withColumn("_block", F.explode(F.array_distinct(F.array(block_of(at - k), block_of(at), block_of(at + k)))))
+                .withColumn("_around", around).filter(F.col("_block") == block_of(at)))
+    distances = F.flatten(F.transform(F.filter("_around", lambda o: o.isNotNull()), lambda o: F.array_repeat(
+        F.abs(o["value"] - F.col("value")), F.least(o["n"], F.lit(k)).cast("int"))))
+    copies = F.array_repeat(F.lit(0.0), F.least(F.col("n") - 1, F.lit(k)).cast("int"))
+    nearest = searched.withColumn("_nearest", F.array_sort(F.concat(copies, distances)))
+    radius = F.get("_nearest", F.least(F.lit(k), F.size("_nearest")) - 1)
+    reach = radius * (1 + 1e-9) + F.abs("value") * 4e-15  # rounding must not lose the neighbour that set the radius
+    balls = checkpoint(nearest.select("feature", "y", "n", (F.col("value") - reach).alias("lo"), (F.col("value") + reach).alias("hi")))
+    zero = F.lit(0).cast("long")
+    points = values.select("feature", F.col("value").alias("point"), *[F.when(F.col("y") == y, F.col("n")).otherwise(zero).alias(f"c{y}") for y in (0, 1)])
+    for end in ("lo", "hi"):
+        points = points.union(balls.select("feature", F.col(end), zero, zero))
+    sums = running_sums(points.groupBy("feature", "point").agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1")), "point", ["c0", "c1"], by=["feature"])
+    below = sums.select("feature", F.col("point").alias("lo"), F.col("c0_before").alias("b0"), F.col("c1_before").alias("b1"))
+    upto = sums.select("feature", F.col("point").alias("hi"), (F.col("c0_before") + F.col("c0")).alias("u0"), (F.col("c1_before") + F.col("c1")).alias("u1"))
+    counted = balls.join(below, ["feature", "lo"]).join(upto, ["feature", "hi"]).withColumns(
+        {"same": F.when(F.col("y") == 0, F.col("u0") - F.col("b0")).otherwise(F.col("u1") - F.col("b1")) - 1,
+         "all": F.col("u0") - F.col("b0") + F.col("u1") - F.col("b1") - 1})
+    size = F.when(F.col("y") == 0, F.lit(sizes.get(0, 1))).otherwise(F.lit(sizes.get(1, 1)))
+    mean = F.sum(F.col("n") * (digamma("same") - digamma("all") - digamma(size))) / total
+    found = counted.groupBy("feature").agg(F.greatest(mean + digamma(F.lit(total)), F.lit(0.0)).alias("mutual_info"))
+    return _meta(df.sparkSession, features).join(found, "feature", "left").orderBy("position").select("feature", "mutual_info")
+
+
 def moment_matrices(df: DataFrame, features: Sequence[str], medians: dict | None = None,
                     pairwise: bool = True, imputed: bool = True) -> dict:
     """Second-moment matrices of the features in one distributed pass.

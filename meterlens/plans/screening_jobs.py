@@ -76,9 +76,9 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Binned mutual information between each usable feature and the label."""
+    """Nearest-neighbour mutual information between each usable feature and the label."""
     feats = features_pinned(spark, data_dir)
-    return screening.mutual_information(feats, lenient_kept(feats))
+    return screening.neighbour_information(feats, lenient_kept(feats))
 
 
 def univariate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

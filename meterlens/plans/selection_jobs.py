@@ -53,12 +53,12 @@ def _univariate(feats: DataFrame):
     return kept, rows, mi, variance, medians
 
 
-def _cv(spark: SparkSession, data_dir: str, permutation: bool):
+def _cv(spark: SparkSession, data_dir: str, permutation: bool, boosted: bool = False):
     feats = features_pinned(spark, data_dir)
     kept, uni_rows, mi, variance, medians = _univariate(feats)
     pruned, _ = relevance_pruning(feats, kept, mi, variance, medians=medians)
     folds = splitting.group_kfold(feats, "num_serie_contador", 5)
-    res = importance.cross_validate(feats, pruned, folds, "num_serie_contador", permutation=permutation)
+    res = importance.cross_validate(feats, pruned, folds, "num_serie_contador", permutation=permutation, boosted=boosted)
     return feats, pruned, uni_rows, res
 
 
@@ -72,8 +72,8 @@ def _per_fold(spark, rows, value: str) -> DataFrame:
 
 
 def cv_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-fold and mean forest importance of each pruned feature over five meter-grouped folds."""
-    _, _, _, res = _cv(spark, data_dir, permutation=False)
+    """Per-fold and mean gain importance of each pruned feature in boosted trees over five meter-grouped folds."""
+    _, _, _, res = _cv(spark, data_dir, permutation=False, boosted=True)
     return _per_fold(spark, res["importance"], "imp")
 
 
