@@ -34,32 +34,34 @@ def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    counts = np.zeros(BUCKETS, np.int64)
     for batch in slices(batches):
-        buckets, row = _sequences(batch.column("text"))
-        wanted = batch.column("wanted").to_numpy(zero_copy_only=False)
-        raw += np.bincount(buckets, minlength=BUCKETS)
-        target += np.bincount(buckets[wanted[row]], minlength=BUCKETS)
-    if raw.any():
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(raw), pa.array(target)], ["bucket", "raw", "target"])
+        counts += np.bincount(_sequences(batch.column("text"))[0], minlength=BUCKETS)
+    if counts.any():
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts)], ["bucket", "n"])
+
+
+def _bucket_counts(texts: DataFrame) -> np.ndarray:
+    counts = np.zeros(BUCKETS)
+    for bucket, n in texts.mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+        counts[bucket] = n
+    return counts
 
 
 def log_ratios(docs: DataFrame, targets: DataFrame, id_col: str, text_col: str) -> np.ndarray:
     """Log of how much likelier each bucket is in target text than in the raw corpus.
 
-    The raw model counts all documents, the target model all whose ids are in
-    ``targets``. All zero without target text.
+    The raw model counts all documents, straight from their scan; the target
+    model counts all whose ids are in ``targets``. All zero without target text.
     """
-    ids = targets.select(F.col(id_col).alias("target_id")).filter("target_id is not null").distinct().withColumn("wanted", F.lit(True))
-    marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        ids, F.col("id") == F.col("target_id"), "left").select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
-    counts = np.zeros((2, BUCKETS))
-    for bucket, *found in marked.mapInArrow(_count, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect():
-        counts[:, bucket] = found
-    if not counts[1].any():
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    ids = targets.select(F.col(id_col).alias("id")).distinct()
+    # Ids may be as many as documents, so they are merged at any size and never broadcast.
+    target = _bucket_counts(texts.join(ids.hint("merge"), "id", "left_semi").select("text"))
+    if not target.any():
         return np.zeros(BUCKETS)
-    raw, target = (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
-    return np.log(target / raw)
+    raw = _bucket_counts(texts.select("text")) + 1
+    return np.log((target + 1) / (target + 1).sum() / (raw / raw.sum()))
 
 
 def kth_largest(df: DataFrame, column: str, k: int, bins: int = 1000) -> float:
@@ -101,7 +103,7 @@ def resample(docs: DataFrame, targets: DataFrame, keep_share: float, id_col: str
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             buckets, row = _sequences(batch.column("text"))
-            weights = np.bincount(row, ratios.value[buckets], batch.num_rows)
+            weights = np.bincount(row, ratios.value[buckets], batch.num_rows).astype(float)  # whole numbers if no row has a word
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("noise"), pa.array(weights)], ["id", "noise", "log_weight"])
 
     id_type = source.schema["id"].dataType.simpleString()

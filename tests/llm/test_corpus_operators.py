@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import itertools
 import random
 import re
@@ -203,6 +204,31 @@ def test_all_target_text_counts(spark):
     assert not importance_sampling.log_ratios(docs, docs, "doc_id", "text").any()
 
 
+def test_importance_equals_counting_by_hand(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices("abcde", k=rng.randint(1, 9))) for _ in range(40)] + [None, "", " "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    targets = spark.createDataFrame([(i,) for i in range(0, 43, 3)] + [(3,), (None,)], "doc_id long")
+
+    def sequences(text):
+        words = (text or "").split()
+        return words + list(zip(words, words[1:]))
+
+    raw = collections.Counter(s for t in texts for s in sequences(t))
+    wanted = collections.Counter(s for t in texts[::3] for s in sequences(t))
+    size = importance_sampling.BUCKETS
+    shift = np.log((raw.total() + size) / (wanted.total() + size))
+    expected = {i: sum(np.log((wanted[s] + 1) / (raw[s] + 1)) + shift for s in sequences(t)) for i, t in enumerate(texts)}
+    found = {r.doc_id: r.log_weight for r in importance_sampling.resample(docs, targets, 0.5).collect()}
+    assert found == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("texts", [[], [None, None], ["", " ", None]])
+def test_importance_of_wordless_texts(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(1)
+    assert [r.log_weight for r in importance_sampling.resample(docs, docs, 0.5).collect()] == [0.0] * len(texts)
+
+
 def test_stages_tell_rows_apart_without_unique_ids(spark, tmp_path):
     leak, other = "which colour has the evening sky over the harbour town", "a quite different text about growing beans in dry soil"
     spark.createDataFrame([(1, leak)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
