@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlens.functions.columns import CODE_FAULTY_METER
 from meterlens.functions.ordering import exact_quantiles, running_sums
 from meterlens.operators.periods import PERIOD_KEY
 from meterlens.operators.series import conflicting_repeats, late_arrivals, reading_gaps, valid_years
@@ -144,3 +145,25 @@ def peer_outliers(billing: DataFrame) -> DataFrame:
     high = F.col("daily_volume") > F.col("peer_q3") + 1.5 * (F.col("peer_q3") - F.col("peer_q1"))
     return contracts.join(sizes.join(usual, "_peers"), "_peers").select(
         "polissa_id", "use_class", "daily_volume", "n_peers", "peer_q1", "peer_median", "peer_q3", high.alias("is_high"))
+
+
+def inspection_worklist(clean: DataFrame, leaks: DataFrame, episodes: DataFrame, peers: DataFrame) -> DataFrame:
+    """Meters worth a visit, those with most signs of trouble and the latest readings first.
+
+    The signs are unbroken flow (``leak_alerts``), a meter fault that is still open (``anomaly_episodes``), under whichever
+    contract it was read, and a contract billed far above its peers (``peer_outliers``, which gives ids trimmed and in upper case).
+    ``last_reading`` leaves out readings dated outside the years 2000 to 2030.
+    """
+    pair = ["polissa_id", "num_serie_contador"]
+    seen = clean.groupBy(*pair).agg(F.max(F.when(F.year("datetime").between(2000, 2030), F.col("datetime"))).alias("last_reading"))
+    faults = episodes.filter(F.col("is_open") & (F.col("codi_anomalia") == CODE_FAULTY_METER)).select(
+        "num_serie_contador", F.col("episode_start").alias("fault_since"))
+    high = peers.filter("is_high").select(F.col("polissa_id").alias("_contract"), F.lit(True).alias("is_high_use"))
+    joined = (seen.join(leaks.select(*pair, F.col("first_start").alias("leak_since")), pair, "left").join(faults, "num_serie_contador", "left")
+              .join(high, F.upper(F.trim("polissa_id")) == F.col("_contract"), "left").withColumn("is_high_use", F.coalesce("is_high_use", F.lit(False))))
+    signs = F.col("leak_since").isNotNull().cast("int") + F.col("fault_since").isNotNull().cast("int") + F.col("is_high_use").cast("int")
+    listed = joined.withColumn("n_signs", signs).filter("n_signs > 0")
+    age = F.timestamp_diff("MICROSECOND", F.col("last_reading"), F.lit(dt.datetime(2031, 1, 1)).cast("timestamp_ntz"))
+    order = F.struct(-F.col("n_signs"), F.coalesce(age, F.lit(2**62)), *pair)
+    ranked = running_sums(listed.withColumns({"_order": order, "_ahead": F.lit(1)}), "_order", ["_ahead"], suffix="")
+    return ranked.select(*pair, "leak_since", "fault_since", "is_high_use", "n_signs", "last_reading", (F.col("_ahead") + 1).cast("int").alias("rank"))

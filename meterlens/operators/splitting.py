@@ -11,13 +11,15 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlens.functions.columns import md5_key, month_key
-from meterlens.functions.ordering import hash_rank
+from meterlens.functions.ordering import hash_rank, running_sums
 
 
 def _frac(x) -> Fraction:
@@ -51,6 +53,17 @@ def add_split_column(df: DataFrame, assignments: DataFrame, id_col: str) -> Data
         "split", F.coalesce("split", F.lit("unk")))
 
 
+def recover_split(rows: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Give each row the ``split`` that a written table of row assignments holds for it.
+
+    Rows are matched on all other columns that both tables have, NULL matching NULL.
+    """
+    shared = [c for c in assignments.columns if c in rows.columns and c != "split"]
+    known = assignments.select(*[F.col(c).alias(f"_a_{c}") for c in shared], "split")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_a_{c}")) for c in shared])
+    return rows.drop("split").join(known, same, "left").drop(*[f"_a_{c}" for c in shared])
+
+
 def row_key(df: DataFrame, seed: int, cols: Sequence[str] | None = None):
     cols = list(cols or df.columns)
     return F.md5(F.concat_ws("|", F.lit(str(seed)), F.to_json(F.struct(*[F.col(c) for c in cols]))))
@@ -155,8 +168,9 @@ def group_kfold(df: DataFrame, group_col: str, k: int = 5) -> DataFrame:
     plan_df = spark.createDataFrame([(s, warm, cycle) for s, warm, cycle in plan], T.StructType([
         T.StructField("n_rows", T.LongType()), T.StructField("_warm", T.ArrayType(T.IntegerType())),
         T.StructField("_cycle", T.ArrayType(T.IntegerType()))]))
-    ranked = hash_rank(groups, group_col, by=["n_rows"], rank_col="_t", prefix_len=2)
-    t0 = F.col("_t") - 1
+    # Ids of one maker begin alike, so their order comes from ranges of ids and not from prefixes.
+    ranked = running_sums(groups.withColumn("_ahead", F.lit(1)), group_col, ["_ahead"], by=["n_rows"], suffix="")
+    t0 = F.col("_ahead")
     fold = F.when(t0 < F.size("_warm"), F.element_at("_warm", (t0 + 1).cast("int"))).otherwise(
         F.element_at("_cycle", ((t0 - F.size("_warm")) % k + 1).cast("int")))
     return ranked.join(plan_df, "n_rows").select(group_col, "n_rows", fold.cast("int").alias("fold"))

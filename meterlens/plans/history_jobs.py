@@ -122,3 +122,21 @@ Q AS (SELECT use_class, count(*) AS n_peers, quantile_cont(daily_volume, 0.25) A
              quantile_cont(daily_volume, 0.75) AS peer_q3 FROM P GROUP BY 1)
 SELECT polissa_id, P.use_class, daily_volume, n_peers, peer_q1, peer_median, peer_q3, daily_volume > peer_q3 + 1.5 * (peer_q3 - peer_q1) AS is_high
 FROM P JOIN Q ON P.use_class IS NOT DISTINCT FROM Q.use_class"""
+
+
+def inspection_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ranked list of meters for field inspection, from signs of leaks, open faults and unusually high billing."""
+    return histories.inspection_worklist(base.cleaned(spark, data_dir), contract_leak_alerts(spark, data_dir), anomaly_episodes(spark, data_dir),
+                                         peer_consumption_outliers(spark, data_dir))
+
+
+INSPECTION_WORKLIST_SQL = W + base.CLEAN_SQL + f""",
+LEAKS AS ({CONTRACT_LEAK_ALERTS_SQL}), EPISODES AS ({ANOMALY_EPISODES_SQL}), PEERS AS ({PEER_CONSUMPTION_OUTLIERS_SQL}),
+SEEN AS (SELECT polissa_id, num_serie_contador, max(datetime) FILTER (year(datetime) BETWEEN 2000 AND 2030) AS last_reading FROM C GROUP BY ALL),
+SIGNS AS (SELECT SEEN.*, (SELECT first_start FROM LEAKS L WHERE L.polissa_id = SEEN.polissa_id AND L.num_serie_contador = SEEN.num_serie_contador) AS leak_since,
+                 (SELECT max(episode_start) FROM EPISODES E WHERE E.num_serie_contador = SEEN.num_serie_contador AND is_open AND codi_anomalia = 32768) AS fault_since,
+                 upper(trim(polissa_id)) IN (SELECT polissa_id FROM PEERS WHERE is_high) AS is_high_use FROM SEEN),
+N AS (SELECT *, (leak_since IS NOT NULL)::INT + (fault_since IS NOT NULL)::INT + is_high_use::INT AS n_signs FROM SIGNS)
+SELECT polissa_id, num_serie_contador, leak_since, fault_since, is_high_use, n_signs, last_reading,
+       row_number() OVER (ORDER BY n_signs DESC, last_reading DESC NULLS LAST, polissa_id, num_serie_contador) AS rank
+FROM N WHERE n_signs > 0"""

@@ -15,6 +15,7 @@ from meterlens.sources.writers import column_manifest, write_json_record, write_
 F_LIST = list(CANDIDATE_FEATURES)
 ENTITY_FEATURES = ["consumption_mean", "consumption_std", "consumption_min", "consumption_max"]
 ID_TIME_COLUMNS = ["polissa_id", "num_serie_contador", "datetime", "data_inici", "data_fi"]
+READING_COLUMNS = ["polissa_id", "num_serie_contador", "consumption", "datetime", "codi_anomalia", "data_inici", "data_fi"]
 W = "WITH "
 
 
@@ -162,6 +163,18 @@ PREPARE_MODEL_SPLITS_SQL = _METER_SPLIT_SQL + """
 SELECT num_serie_contador, split, count(*) AS n_rows FROM FE JOIN SPLIT USING (num_serie_contador) GROUP BY 1, 2"""
 
 
+def split_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split of every single reading; written, so that later steps find each row's split again (``splitting.recover_split``)."""
+    rows = base.features(spark, data_dir).select(*READING_COLUMNS, "y_anom")
+    path = f"{output_root(spark)}/model_splits/row_assignments.parquet"
+    write_parquet(splitting.add_split_column(rows, meter_split(rows), "num_serie_contador").select(*rows.columns, "split"), path)
+    return spark.read.parquet(path)
+
+
+SPLIT_ASSIGNMENTS_SQL = _METER_SPLIT_SQL + f"""
+SELECT {", ".join(READING_COLUMNS)}, y_anom, split FROM FE JOIN SPLIT USING (num_serie_contador)"""
+
+
 def _train_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     feats = checkpoint(base.features(spark, data_dir))
     with_split = feats.join(meter_split(feats), "num_serie_contador", "left")

@@ -71,3 +71,15 @@ def test_peers_share_a_use_class(spark):
     assert sorted(found) == ["P0", "P1", "P2", "P3", "P4", "P9"]
     assert tuple(found["P4"])[1:] == ("DOMESTIC", pytest.approx(50.0), 5, pytest.approx(2.0), pytest.approx(3.0), pytest.approx(4.0), True)
     assert tuple(found["P9"])[1:] == (None, pytest.approx(5.0), 1, 5.0, 5.0, 5.0, False)
+
+
+def test_worklist_counts_signs(spark):
+    rows = [(c, m, 1.0, t, 0, T0, T0 + 60 * DAY) for c, m, t in [
+        (" p1 ", "A", T0), (" p1 ", "A", dt.datetime(2090, 1, 1)), ("P2", "B", T0 + DAY), ("P3", "B", dt.datetime(1990, 1, 1)), ("P4", "C", T0), ("P5", "D", T0)]]
+    leaks = spark.createDataFrame([("P2", "B", T0), ("P4", "X", T0)], "polissa_id string, num_serie_contador string, first_start timestamp_ntz")
+    episodes = spark.createDataFrame([("B", T0 + DAY, 32768, True), ("C", T0, 32768, False), ("D", T0, 5, True)],
+                                     "num_serie_contador string, episode_start timestamp_ntz, codi_anomalia long, is_open boolean")
+    peers = spark.createDataFrame([("P1", True), ("P4", False)], "polissa_id string, is_high boolean")
+    found = histories.inspection_worklist(_clean(spark, rows), leaks, episodes, peers).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [("P2", "B", T0, T0 + DAY, False, 2, T0 + DAY, 1), (" p1 ", "A", None, None, True, 1, T0, 2),
+                                         ("P3", "B", None, T0 + DAY, False, 1, None, 3)]
