@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import histories
+from meterlens.operators import habits, histories
 from meterlens.plans import base, series_jobs
+from meterlens.session import output_root
 from meterlens.sources.readers import read_codes, read_telemetry_raw, table_path
+from meterlens.sources.writers import write_parquet
 
 W = "WITH "
 
@@ -140,3 +142,10 @@ N AS (SELECT *, (leak_since IS NOT NULL)::INT + (fault_since IS NOT NULL)::INT +
 SELECT polissa_id, num_serie_contador, leak_since, fault_since, is_high_use, n_signs, last_reading,
        row_number() OVER (ORDER BY n_signs DESC, last_reading DESC NULLS LAST, polissa_id, num_serie_contador) AS rank
 FROM N WHERE n_signs > 0"""
+
+
+def cluster_use_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meters grouped by when in the day they draw water, so that each can be compared with meters of like habits."""
+    path = f"{output_root(spark)}/use_profiles.parquet"
+    write_parquet(habits.hourly_profiles(base.cleaned(spark, data_dir)), path)
+    return habits.cluster_profiles(spark.read.parquet(path))

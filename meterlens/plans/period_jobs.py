@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import detection, periods
+from meterlens.operators import backtest, detection, periods
 from meterlens.plans import base
 from meterlens.session import output_root
 from meterlens.sources.writers import write_parquet, write_text_lines
 
 CUTOFF = dt.datetime(2024, 7, 1)
+QUARTERS = (dt.datetime(2023, 10, 1), *(dt.datetime(2024, month, 1) for month in (1, 4, 7, 10)))
 
 
 def period_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +51,11 @@ def run_detection(table: DataFrame, out_dir: str, cutoff: dt.datetime = CUTOFF)
     and the detection rates on them under ``out_dir``. Without both kinds
     of period before the cutoff, nothing can be learned: scores and alerts are NULL.
     """
+    return _detect(table, out_dir, cutoff)[0]
+
+
+def _detect(table: DataFrame, out_dir: str, cutoff: dt.datetime) -> tuple[DataFrame, detection.Detector | None, DataFrame, DataFrame]:
+    """The flagged periods, the detector, and the periods that it learned from and was applied to."""
     spark = table.sparkSession
     write_parquet(table, f"{out_dir}/periods.parquet")
     past, later = detection.split_by_time(spark.read.parquet(f"{out_dir}/periods.parquet"), cutoff)
@@ -58,9 +66,36 @@ def run_detection(table: DataFrame, out_dir: str, cutoff: dt.datetime = CUTOFF)
     write_text_lines(spark, detector.features if detector else [], f"{out_dir}/features.txt")
     flagged = spark.read.parquet(f"{out_dir}/alerts.parquet")
     write_parquet(detection.detection_rates(flagged), f"{out_dir}/rates.parquet")
-    return flagged
+    return flagged, detector, past, later
 
 
 def detect_anomalous_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and flag the billing periods from July 2024 on by what earlier periods with a known anomaly looked like."""
     return run_detection(period_features(spark, data_dir), f"{output_root(spark)}/detection")
+
+
+def run_explanation(table: DataFrame, out_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """Detect anomalous periods as ``run_detection`` does, and tell for each scored period what each feature added to its score."""
+    _, detector, past, later = _detect(table, out_dir, cutoff)
+    return detection.explain_scores(detector, past, later, periods.PERIOD_KEY, ignore=[*periods.PERIOD_KEY, "y_anom"])
+
+
+def explain_period_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each billing period was scored as it was, for inspectors who must judge an alert."""
+    return run_explanation(period_features(spark, data_dir), f"{output_root(spark)}/explanation")
+
+
+def run_backtest(table: DataFrame, out_dir: str, cutoffs: Sequence[dt.datetime] = QUARTERS) -> DataFrame:
+    """Compare detectors on the quarter after each cutoff; writes the scores of every scored period under ``out_dir``."""
+    spark = table.sparkSession
+    write_parquet(table, f"{out_dir}/periods.parquet")
+    known = spark.read.parquet(f"{out_dir}/periods.parquet")
+    write_parquet(reduce(DataFrame.union, [backtest.detector_scores(known, c) for c in cutoffs]), f"{out_dir}/all_scores.parquet")
+    scores = spark.read.parquet(f"{out_dir}/all_scores.parquet")
+    write_parquet(scores.filter("part = 'scored'").drop("part"), f"{out_dir}/scores.parquet")
+    return backtest.compare_detectors(scores, cutoffs)
+
+
+def backtest_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a simple rule, an isolation forest, a supervised model and their ensemble would have done in five past quarters."""
+    return run_backtest(period_features(spark, data_dir), f"{output_root(spark)}/backtest")

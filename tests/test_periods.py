@@ -8,8 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from meterlens.operators import cleaning, detection, periods
-from meterlens.plans.period_jobs import run_detection
+from meterlens.operators import backtest, cleaning, detection, periods
+from meterlens.plans.period_jobs import run_backtest, run_detection, run_explanation
 
 READINGS = ("polissa_id string, num_serie_contador string, consumption double, datetime timestamp_ntz, "
             "codi_anomalia bigint, data_inici timestamp_ntz, data_fi timestamp_ntz")
@@ -71,3 +71,44 @@ def test_threshold_catches_most_training_anomalies(table):
 def test_one_kind_of_period_teaches_nothing(spark, table, tmp_path):
     rows = run_detection(table.withColumn("y_anom", F.lit(0)), str(tmp_path)).collect()
     assert len(rows) == 150 and all(r.score is None and r.is_alert is None for r in rows)
+
+
+def test_explanations_rank_what_moved_the_score(table, tmp_path):
+    rows = run_explanation(table.withColumn("empty", F.lit(None).cast("double")), str(tmp_path)).collect()
+    assert len(rows) == 150 * 5
+    by_period = {}
+    for r in rows:
+        by_period.setdefault(r.num_serie_contador, []).append(r)
+        assert (r.contribution is None) == (r.feature == "empty") and r.rank <= 5
+        assert r.feature == "empty" or 0 <= r.score - r.contribution <= 1
+        assert r.value is None or r.value != r.typical or r.contribution == 0
+    alarming = [found for found in by_period.values() if found[0].score > 0.9]
+    assert alarming and all(r.feature == "zero_ratio" for found in alarming for r in found if r.rank == 1)
+    assert all(r.rank == 5 for r in rows if r.feature == "empty")
+
+
+def test_scores_without_a_detector_are_not_explained(table, tmp_path):
+    rows = run_explanation(table.withColumn("y_anom", F.lit(1)), str(tmp_path)).collect()
+    assert len(rows) == 150 * 4 and all(r.score is None and r.contribution is None and r.typical is not None for r in rows)
+    assert {(r.feature, r.rank) for r in rows} == {("flag", 1), ("noise", 2), ("prev", 3), ("zero_ratio", 4)}
+
+
+def test_backtest_figures_follow_from_written_scores(spark, table, tmp_path):
+    cutoffs = [dt.datetime(2023, 1, 1), dt.datetime(2024, 5, 15)]
+    found = {(r.cutoff, r.detector): r for r in run_backtest(table, str(tmp_path), cutoffs).collect()}
+    assert len(found) == 8
+    for name in backtest.DETECTORS:
+        before = found[cutoffs[0], name]  # nothing to learn from, nothing that begins in its quarter
+        assert tuple(before)[2:] == (0, 0, 0, None, None, None, None)
+        one = found[cutoffs[1], name]
+        scores = [(r.score, r.y_anom) for r in spark.read.parquet(str(tmp_path / "scores.parquet")).filter(F.col("detector") == name).collect()]
+        hits, others = [s for s, y in scores if y], [s for s, y in scores if not y]
+        assert (one.n_train, one.n_scored, one.n_anomalous) == (300, 300, len(hits)) and len(scores) == 300
+        assert one.auc == pytest.approx(sum((h > o) + (h == o) / 2 for h in hits for o in others) / len(hits) / len(others))
+        trained = [r for r in spark.read.parquet(str(tmp_path / "all_scores.parquet")).filter((F.col("detector") == name) & (F.col("part") != "scored")).collect()]
+        parts = [sorted((r.score for r in trained if r.part == part and r.y_anom), reverse=True) for part in ("train", "unseen")]
+        threshold = min(p[-(-9 * len(p) // 10) - 1] for p in parts)
+        assert one.recall == pytest.approx(sum(h >= threshold for h in hits) / len(hits))
+        assert one.fpr == pytest.approx(sum(o >= threshold for o in others) / len(others))
+        assert one.meets_target == (one.recall >= 0.9 and one.fpr < 0.1)
+    assert found[cutoffs[1], "supervised"].auc > 0.9
