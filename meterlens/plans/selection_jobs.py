@@ -3,6 +3,8 @@ importances, permutation drops, rank scores and the selection gates."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,12 @@ from meterlens.operators import importance, screening, splitting
 from meterlens.operators.features import CANDIDATE_FEATURES
 from meterlens.plans.screening_jobs import features_pinned, relevance_pruning
 from meterlens.session import output_root
-from meterlens.sources.writers import write_parquet, write_text_lines
+from meterlens.sources.writers import write_json_record, write_parquet, write_text_lines
 
 F_LIST = list(CANDIDATE_FEATURES)
+MAX_CORRELATION = 0.95
+GATES = {"gate_mi": 0.0005, "gate_auc": 0.53, "gate_abs_corr": 0.02}  # a feature that reaches one of them is relevant
+UNIVARIATE = "feature string, corr_y double, mutual_info double, auc_uni double, missing_ratio double, variance double"
 
 
 def _strict_pruned(feats: DataFrame) -> list[str]:
@@ -41,9 +46,9 @@ def select_features(spark: SparkSession, data_dir: str, top_k: int | None = 50)
     return chosen.select("feature", "rank", "importance")
 
 
-def _univariate(feats: DataFrame):
-    st = {r["feature"]: r for r in screening.screen_lenient(feats, F_LIST).collect()}
-    kept = [f for f in F_LIST if st[f]["kept"]]
+def _univariate(feats: DataFrame, candidates: Sequence[str] = F_LIST):
+    st = {r["feature"]: r for r in screening.screen_lenient(feats, candidates).collect()}
+    kept = [f for f in candidates if st[f]["kept"]]
     medians = screening.feature_medians(feats, kept)
     corr = {r["feature"]: r["corr"] for r in screening.label_correlation(feats, kept).collect()}
     mi = {r["feature"]: r["mutual_info"] for r in screening.mutual_information(feats, kept, medians=medians).collect()}
@@ -53,13 +58,13 @@ def _univariate(feats: DataFrame):
     return kept, rows, mi, variance, medians
 
 
-def _cv(spark: SparkSession, data_dir: str, permutation: bool, boosted: bool = False):
-    feats = features_pinned(spark, data_dir)
-    kept, uni_rows, mi, variance, medians = _univariate(feats)
-    pruned, _ = relevance_pruning(feats, kept, mi, variance, medians=medians)
+def _cv(feats: DataFrame, permutation: bool, boosted: bool = False, candidates: Sequence[str] = F_LIST):
+    """Univariate metrics of the usable candidates, decisions on redundant pairs, the features left, and their cross-validation."""
+    kept, uni_rows, mi, variance, medians = _univariate(feats, candidates)
+    pruned, redundant = relevance_pruning(feats, kept, mi, variance, MAX_CORRELATION, medians)
     folds = splitting.group_kfold(feats, "num_serie_contador", 5)
     res = importance.cross_validate(feats, pruned, folds, "num_serie_contador", permutation=permutation, boosted=boosted)
-    return feats, pruned, uni_rows, res
+    return uni_rows, redundant, pruned, res
 
 
 def _per_fold(spark, rows, value: str) -> DataFrame:
@@ -73,68 +78,86 @@ def _per_fold(spark, rows, value: str) -> DataFrame:
 
 def cv_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold and mean gain importance of each pruned feature in boosted trees over five meter-grouped folds."""
-    _, _, _, res = _cv(spark, data_dir, permutation=False, boosted=True)
+    *_, res = _cv(features_pinned(spark, data_dir), permutation=False, boosted=True)
     return _per_fold(spark, res["importance"], "imp")
 
 
 def cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUC of the class-balanced forest in each meter-grouped fold."""
-    _, _, _, res = _cv(spark, data_dir, permutation=False)
+    *_, res = _cv(features_pinned(spark, data_dir), permutation=False)
     return spark.createDataFrame(res["auc"], "fold int, auc double")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean validation AUC drop when a feature is shuffled (five repeats per fold)."""
-    _, _, _, res = _cv(spark, data_dir, permutation=True)
+    *_, res = _cv(features_pinned(spark, data_dir), permutation=True)
     return _per_fold(spark, res["perm"], "perm")
 
 
-def _metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    _, pruned, uni_rows, res = _cv(spark, data_dir, permutation=True)
-    uni = spark.createDataFrame(uni_rows, "feature string, corr_y double, mutual_info double, auc_uni double, "
-                                          "missing_ratio double, variance double")
+def _metrics(spark: SparkSession, uni_rows: list, pruned: list[str], res: dict) -> DataFrame:
+    """One row per feature left after pruning: its univariate metrics and mean importances."""
+    uni = spark.createDataFrame(uni_rows, UNIVARIATE)
     imp = _per_fold(spark, res["importance"], "imp").select("feature", "mean_imp")
     perm = _per_fold(spark, res["perm"], "perm").select("feature", "mean_perm") if res["perm"] else \
         spark.createDataFrame([], "feature string, mean_perm double")
-    metrics = (uni.filter(F.col("feature").isin(pruned)).join(imp, "feature", "left").join(perm, "feature", "left"))
-    return metrics, pruned
+    return uni.filter(F.col("feature").isin(pruned)).join(imp, "feature", "left").join(perm, "feature", "left")
 
 
 def rank_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """0-to-1 rank scores of AUC, |correlation| and missingness per feature."""
     feats = features_pinned(spark, data_dir)
     _, rows, _, _, _ = _univariate(feats)
-    uni = spark.createDataFrame(rows, "feature string, corr_y double, mutual_info double, auc_uni double, "
-                                      "missing_ratio double, variance double").withColumn("abs_corr", F.abs("corr_y"))
+    uni = spark.createDataFrame(rows, UNIVARIATE).withColumn("abs_corr", F.abs("corr_y"))
     return importance.rank_normalize(uni, {"auc": ("auc_uni", True), "abs_corr": ("abs_corr", True),
                                            "missing": ("missing_ratio", False)})
 
 
 def combined_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted rank score per pruned feature."""
-    metrics, _ = _metrics(spark, data_dir)
-    return importance.combined_score(metrics)
-
-
-def select_supervised(spark: SparkSession, data_dir: str, top_n: int = 60) -> DataFrame:
+    uni_rows, _, pruned, res = _cv(features_pinned(spark, data_dir), permutation=True)
+    return importance.combined_score(_metrics(spark, uni_rows, pruned, res))
+
+
+def run_selection(feats: DataFrame, out_dir: str, candidates: Sequence[str] = F_LIST, top_k: int = 60) -> tuple[DataFrame, DataFrame]:
+    """Select features by their worth for the label: the chosen ones in score order, and a summary of one row.
+
+    Unusable candidates go first, then the lesser of each redundant pair, then those that reach none of the
+    relevance gates; the ``top_k`` by combined score stay. ``out_dir`` receives what each step decided on: univariate
+    metrics, redundant pairs, importances, scores, the selected names in order, and the summary as JSON.
+    """
+    spark = feats.sparkSession
+    uni_rows, redundant, pruned, res = _cv(feats, permutation=True, candidates=candidates)
+    write_parquet(spark.createDataFrame(uni_rows, UNIVARIATE).coalesce(1), f"{out_dir}/univariate_metrics.parquet")
+    write_parquet(spark.createDataFrame(redundant, "a string, b string, corr double, kept string, dropped string").coalesce(1), f"{out_dir}/redundant_pairs.parquet")
+    write_parquet(_metrics(spark, uni_rows, pruned, res).coalesce(1), f"{out_dir}/importances.parquet")
+    metrics = spark.read.parquet(f"{out_dir}/importances.parquet")
+    write_parquet(importance.combined_score(metrics).coalesce(1), f"{out_dir}/combined_scores.parquet")
+    scores = spark.read.parquet(f"{out_dir}/combined_scores.parquet").select("feature", "score")
+    relevant = metrics.filter(importance.relevance_gate(metrics, *GATES.values())).select("feature").join(scores, "feature")
+    best = relevant.orderBy(F.col("score").desc(), "feature").limit(top_k).collect()
+    chosen = spark.createDataFrame([(i + 1, r["feature"], r["score"]) for i, r in enumerate(best)], "position int, feature string, score double")
+    write_text_lines(spark, [r["feature"] for r in best], f"{out_dir}/selected_features_supervised.txt")
+    write_parquet(chosen.coalesce(1), f"{out_dir}/supervised_scores.parquet")
+    summary = {"n_candidates": len(candidates), "n_after_basic_filters": len(uni_rows), "n_after_redundancy": len(pruned), "n_selected": len(best),
+               "redundancy_threshold": MAX_CORRELATION, **GATES, "top_k": top_k}
+    write_json_record(spark, summary, f"{out_dir}/selection_summary.json")
+    kinds = {name: "double" if isinstance(value, float) else "long" for name, value in summary.items()} | {"top_k": "int"}
+    return chosen, spark.createDataFrame([tuple(summary.values())], ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+
+
+def select_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pruned features passing the relevance gate, top 60 by combined score, in score order."""
-    metrics, _ = _metrics(spark, data_dir)
-    scores = importance.combined_score(metrics).select("feature", "score")
-    gated = metrics.filter(importance.relevance_gate(metrics)).select("feature").join(scores, "feature")
-    top = gated.orderBy(F.col("score").desc(), "feature").limit(top_n)
-    from pyspark.sql import Window
-    return top.withColumn("position", F.row_number().over(Window.orderBy(F.col("score").desc(), "feature"))
-                          .cast("int")).select("position", "feature", "score")
+    return run_selection(features_pinned(spark, data_dir), f"{output_root(spark)}/selection")[0]
 
 
 def select_features_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full supervised selection run; writes the selected list and the score table."""
-    chosen = select_supervised(spark, data_dir)
-    out = f"{output_root(spark)}/selection"
-    names = [r["feature"] for r in chosen.orderBy("position").collect()]
-    write_text_lines(spark, names, f"{out}/selected_features_supervised.txt")
-    write_parquet(chosen, f"{out}/supervised_scores.parquet")
-    return chosen
+    """Full supervised selection run; writes the selected list and the tables that each step decided on."""
+    return select_supervised(spark, data_dir)
+
+
+def feature_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many features each step of the supervised selection left, and the limits used."""
+    return run_selection(features_pinned(spark, data_dir), f"{output_root(spark)}/selection")[1]
 
 
 def l1_importance(spark: SparkSession, data_dir: str) -> DataFrame:
