@@ -35,3 +35,15 @@ def connected_components(links: DataFrame, work: WorkTables, name: str) -> DataF
         if ends.groupBy("e.node").agg(F.sum("e.up").alias("up"), F.max("e.down").alias("down")).filter("up + down > 1 and up > 0").isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         step += 1
+
+
+def merge_components(roots: DataFrame, links: DataFrame, work: WorkTables, name: str) -> DataFrame:
+    """Components after some more links between their nodes, in the form that ``connected_components`` returns.
+
+    Only roots are linked anew, so the work grows with the new links and not with the size of the components.
+    """
+    for end in ("a", "b"):
+        links = links.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"r{end}")), end, "left").withColumn(end, F.coalesce(f"r{end}", end))
+    moved = connected_components(links.select("a", "b"), work, f"{name}-moved")
+    old = roots.join(moved.select(F.col("node").alias("root"), F.col("root").alias("now")), "root", "left").select("node", F.coalesce("now", "root").alias("root"))
+    return work.save(old.union(moved), name)

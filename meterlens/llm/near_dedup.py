@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm.components import connected_components
+from meterlens.llm.components import connected_components, merge_components
 from meterlens.llm.storage import WorkTables
 from meterlens.llm.text_arrays import mix, shingle_sets, slices
 
@@ -239,6 +239,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         left, right = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
         return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_verifier(percent), "a long, b long")
 
+    def unasked(rows: DataFrame, before: DataFrame | None, key: list[str]) -> DataFrame:
+        """Mark rows as ``fresh`` that were not in the table of an earlier step."""
+        if not before:
+            return rows.withColumn("fresh", F.lit(True))
+        return rows.join(before.select(*key, F.lit(False).alias("fresh")), key, "left").withColumn("fresh", F.coalesce("fresh", F.lit(True)))
+
     def outside(roots: DataFrame) -> DataFrame:
         """Nodes outside the main component of their bucket, with their own component and the main one."""
         placed = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("own"))
@@ -254,12 +260,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     roots = connected_components(work.save(linked(top.select(F.least("node", "top.other").alias("a"), F.greatest("node", "top.other").alias("b")).distinct()), "links-0"), work, "roots-0")
     every = lambda n: F.explode(F.expr(f"sequence(0, {n} - 1)"))
 
-    def with_main(roots: DataFrame, before: DataFrame | None, step: int) -> tuple[DataFrame, DataFrame]:
+    def with_main(roots: DataFrame, before: DataFrame | None, step: int) -> tuple[DataFrame | None, DataFrame]:
         """Links of nodes outside the main component of a bucket with that component; those that met it at its present size do not ask again."""
         sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
-        apart = work.save(outside(roots).select("node", F.col("main").alias("root")).distinct().join(sizes, "root", "left").select(
-            "node", "root", F.coalesce("size", F.lit(1)).alias("size")), f"asking-{step}")
-        asking = apart.join(before, ["node", "root", "size"], "left_anti") if before else apart
+        apart = outside(roots).select("node", F.col("main").alias("root")).distinct().join(sizes, "root", "left").select(
+            "node", "root", F.coalesce("size", F.lit(1)).alias("size"))
+        apart, n = work.save_counting(unasked(apart, before, ["node", "root", "size"]), f"asking-{step}", "fresh")
+        if not n:
+            return None, apart
+        asking = apart.filter("fresh").drop("fresh")
         asked = asking.groupBy("root", "size").agg(F.count("*").alias("n")).select(
             "root", F.expr(f"n div {ASKING_AT_ONCE} + 1").alias("rows"), F.expr(f"size div {MEMBERS_AT_ONCE} + 1").alias("columns"))
         known = entries.select("node", "entries").join(sets, "node").join(roots.withColumnRenamed("root", "own"), "node", "left").withColumn(
@@ -270,15 +279,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             *of, every("rows").alias("row"), F.expr("pmod(node, columns)").alias("column"), F.lit(False).alias("asks")))
         return blocks.groupBy("root", "row", "column").applyInArrow(_attacher(least, percent), "a long, b long"), apart
 
-    def with_each_other(roots: DataFrame, before: DataFrame | None, step: int) -> tuple[DataFrame, DataFrame]:
+    def with_each_other(roots: DataFrame, before: DataFrame | None, step: int) -> tuple[DataFrame | None, DataFrame]:
         """Links between nodes outside the main component of a bucket, unless all of them were there before.
 
         A large bucket is cut into parts, and each two parts meet in a block.
         """
-        rest = work.save(outside(roots).select("bucket", "node", "own"), f"rest-{step}")
-        parts = rest.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket", F.expr(f"n div {MEMBERS_AT_ONCE} + 1").alias("parts"))
-        if before:
-            parts = parts.join(rest.join(before, ["bucket", "node"], "left_anti"), "bucket", "left_semi")
+        rest, n = work.save_counting(unasked(outside(roots).select("bucket", "node", "own"), before, ["bucket", "node"]), f"rest-{step}", "fresh")
+        if not n:
+            return None, rest
+        parts = rest.groupBy("bucket").agg(F.count("*").alias("n"), F.bool_or("fresh").alias("fresh")).filter("n > 1 and fresh").select(
+            "bucket", F.expr(f"n div {MEMBERS_AT_ONCE} + 1").alias("parts"))
         placed = rest.join(parts, "bucket").join(entries.select("node", "size", "entries"), "node").withColumn(
             "part", F.expr("pmod(node, parts)")).withColumn("other", every("parts"))
         blocks = placed.groupBy("bucket", F.least("part", "other"), F.greatest("part", "other")).agg(
@@ -290,10 +300,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     while idle < 2:
         more, before[step % 2] = (with_main, with_each_other)[step % 2](roots, before[step % 2], step)
         step += 1
-        more = work.save(more, f"links-{step}")
-        idle = idle + 1 if more.isEmpty() else 0
-        if not idle:
-            roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more), work, f"roots-{step}")
+        n = 0
+        if more:
+            more, n = work.save_counting(more, f"links-{step}")
+        idle = 0 if n else idle + 1
+        if n:
+            roots = merge_components(roots, more, work, f"roots-{step}")
 
     grouped = sketches.select("id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.filter("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.session import new_run_id, shared_dir
 
@@ -24,7 +25,8 @@ class WorkTables:
         df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def drop(self, name: str) -> None:
-        """Delete a table that this run wrote and no longer reads."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+    def save_counting(self, df: DataFrame, name: str, condition: str = "true") -> tuple[DataFrame, int]:
+        """Write a table and count the rows that meet a condition while they are written."""
+        seen = Observation()
+        saved = self.save(df.observe(seen, F.count_if(F.expr(condition)).alias("n")), name)
+        return saved, seen.get.get("n") or 0  # a table known to be empty is written without being observed

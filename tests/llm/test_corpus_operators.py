@@ -12,8 +12,9 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from meterlens.llm import chain_crf, decontamination, html_extraction, importance_sampling, language_id, line_dedup, near_dedup, quality_rules
+from meterlens.llm import chain_crf, components, decontamination, html_extraction, importance_sampling, language_id, line_dedup, near_dedup, quality_rules
 from meterlens.llm import source_mixing, toxicity, training_order
+from meterlens.llm.storage import WorkTables
 
 SCHEMA = "doc_id long, text string, lang string, source string, component_id string, kept string"  # the last two clash with results
 
@@ -236,3 +237,14 @@ def test_stages_tell_rows_apart_without_unique_ids(spark, tmp_path):
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
     assert sorted(left, key=str) == sorted([(1, other), (None, other), (1, other)], key=str)
     assert sorted(map(tuple, corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect())) == [(1, other), (1, leak)]
+
+
+def test_components_grow_by_new_links(spark):
+    rng = random.Random(6)
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(260)]
+    work, old, new = WorkTables(spark, "components-test"), links[:200], links[200:]
+    known = components.connected_components(spark.createDataFrame(old, "a long, b long"), work, "old")
+    merged = components.merge_components(known, spark.createDataFrame(new, "a long, b long"), work, "merged")
+    whole = components.connected_components(spark.createDataFrame(links, "a long, b long"), work, "whole")
+    assert sorted(merged.collect()) == sorted(whole.collect())
+    assert sorted(components.merge_components(known, spark.createDataFrame([], "a long, b long"), work, "same").collect()) == sorted(known.collect())
