@@ -232,3 +232,13 @@ def test_results_ignore_partitioning(spark):
     one = features.reading_features(cleaning.clean_readings(df.repartition(1))).orderBy("datetime").collect()
     many = features.reading_features(cleaning.clean_readings(df.repartition(7))).orderBy("datetime").collect()
     assert one == many
+
+
+def test_row_splits_move_only_what_tells_rows_apart(spark, capsys):
+    df = spark.range(1000).select("id", (F.col("id") % 2).alias("y_anom"), F.md5(F.col("id").cast("string")).alias("wide"))
+    for found in (splitting.random_split(df, 1, key_cols=["id"]), splitting.stratified_split(df, "y_anom", 1, key_cols=["id"])):
+        found.groupBy("split").count().explain()
+        assert "md5" not in capsys.readouterr().out
+        assert {r["split"]: r["count"] for r in found.groupBy("split").count().collect()} == {"train": 700, "valid": 150, "test": 150}
+    folds = splitting.stratified_kfold(df, "y_anom", 5, 1, key_cols=["id"]).groupBy("fold", "y_anom").count()
+    assert {r["count"] for r in folds.collect()} == {100}
