@@ -52,3 +52,11 @@ def test_correlations_and_inflation_equal_numpy(spark):
         assert r.abs_corr_imputed == pytest.approx(full[i, j]) and r.abs_corr_pairwise == pytest.approx(abs(np.corrcoef(holes[seen, i], holes[seen, j])[0, 1]))
     inflation = np.diag(np.linalg.inv(np.corrcoef(filled.T)))
     assert [r.vif for r in screening.vif(df, names).collect()] == pytest.approx(list(inflation))
+
+
+def test_correlation_of_values_far_from_zero(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(200, 2)) @ np.array([[1.0, 0.6], [0.0, 0.8]]) + 1e6
+    df = spark.createDataFrame([(float(a), float(b), 1e6) for a, b in x] + [(None, 1e6, 1e6)], "a double, b double, flat double")
+    found = {(r.a, r.b): r.abs_corr_pairwise for r in screening.pair_correlations(df, ["a", "b", "flat"], imputed=False).collect()}
+    assert found == {("a", "b"): pytest.approx(abs(np.corrcoef(x.T)[0, 1]), abs=1e-6), ("a", "flat"): None, ("b", "flat"): None}
