@@ -60,3 +60,12 @@ def test_correlation_of_values_far_from_zero(spark):
     df = spark.createDataFrame([(float(a), float(b), 1e6) for a, b in x] + [(None, 1e6, 1e6)], "a double, b double, flat double")
     found = {(r.a, r.b): r.abs_corr_pairwise for r in screening.pair_correlations(df, ["a", "b", "flat"], imputed=False).collect()}
     assert found == {("a", "b"): pytest.approx(abs(np.corrcoef(x.T)[0, 1]), abs=1e-6), ("a", "flat"): None, ("b", "flat"): None}
+
+
+def test_inflation_does_not_depend_on_scale(spark):
+    x = np.random.default_rng(6).normal(size=(200, 3))
+    x[:, 2] += x[:, 1]
+    df = spark.createDataFrame([(1e9 * float(a), float(b), float(c), 3.0) for a, b, c in x], "a double, b double, c double, flat double")
+    inflation = np.diag(np.linalg.inv(np.corrcoef(x.T)))
+    found = [r.vif for r in screening.vif(df, ["a", "b", "c", "flat"]).collect()]
+    assert found[:3] == pytest.approx(list(inflation)) and found[3] is None
